@@ -49,6 +49,12 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 def invalid_orders_time_logic(orders: DataFrame) -> DataFrame:
     """One row per order and broken milestone-order rule, with the order's
     four milestone times.  Only orders breaking a rule reach the explode."""
+    return invalid_orders_time_logic_rows(orders_once(orders))
+
+
+def invalid_orders_time_logic_rows(orders: DataFrame) -> DataFrame:
+    """Violation rows of each input row, without de-duplicating orders (for
+    inputs already holding each order once, or streams)."""
     violations = F.array_compact(
         F.array(
             *[
@@ -58,8 +64,7 @@ def invalid_orders_time_logic(orders: DataFrame) -> DataFrame:
         )
     )
     return (
-        orders_once(orders)
-        .select(ORDER_ID, *tl.MILESTONES)
+        orders.select(ORDER_ID, *tl.MILESTONES)
         .filter(tl.any_rule_broken())
         .select(ORDER_ID, F.explode(violations).alias("v"), *tl.MILESTONES)
         .select(ORDER_ID, "v.violation_code", "v.violation_desc", *tl.MILESTONES)
