@@ -100,7 +100,7 @@ def weekly_invalid_ratio_alerts(orders: DataFrame, alert_pct: int = 2) -> DataFr
     half up to 4 places, and ``alert`` 1 when the exact ratio exceeds
     ``alert_pct`` percent."""
     weekly = (
-        orders_once(orders)
+        orders_once(orders, [ORDER_ID, *tl.MILESTONES])
         .select(tl.week_start(tl.PURCHASE).alias("week_start"), tl.any_rule_broken().alias("invalid"))
         .groupBy("week_start")
         .agg(F.count(F.lit(1)).alias("total_orders"), F.count_if("invalid").alias("invalid_orders"))

@@ -18,9 +18,20 @@ from marketlens.functions.numeric import ratio_half_up
 ORDER_ID = "order_id"
 
 
-def orders_once(orders: DataFrame) -> DataFrame:
-    """One row per ``order_id``; repeated order rows are copies."""
-    return orders.dropDuplicates([ORDER_ID])
+def orders_once(orders: DataFrame, columns=None) -> DataFrame:
+    """One row per ``order_id``.
+
+    Repeated order rows are exact copies, so removing duplicate rows leaves
+    one row per order.  ``distinct`` plans as a hash aggregation with map-side
+    combining (a ``dropDuplicates`` on the id alone keeps string values in
+    ``first`` buffers, which forces a sort-based aggregation).  Copies agree
+    on every column, so projecting ``columns`` (which must include the id)
+    first keeps the result one row per order and lets the scan read less.
+    """
+    return (orders.select(*columns) if columns else orders).distinct()
+
+
+TIMELINE = (ORDER_ID, *tl.MILESTONES)
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
@@ -49,7 +60,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 def invalid_orders_time_logic(orders: DataFrame) -> DataFrame:
     """One row per order and broken milestone-order rule, with the order's
     four milestone times.  Only orders breaking a rule reach the explode."""
-    return invalid_orders_time_logic_rows(orders_once(orders))
+    return invalid_orders_time_logic_rows(orders_once(orders, TIMELINE))
 
 
 def invalid_orders_time_logic_rows(orders: DataFrame) -> DataFrame:
@@ -109,7 +120,7 @@ def payments_valid(payments: DataFrame, orders: DataFrame) -> DataFrame:
 def orders_repaired(orders: DataFrame) -> DataFrame:
     """Every order once, with its original milestones and monotonic repaired
     times ``approved_fixed``, ``carrier_fixed`` and ``customer_fixed``."""
-    return orders_once(orders).select(ORDER_ID, *tl.MILESTONES, *[c.alias(n) for n, c in tl.repaired_columns().items()])
+    return orders_once(orders, TIMELINE).select(ORDER_ID, *tl.MILESTONES, *[c.alias(n) for n, c in tl.repaired_columns().items()])
 
 
 def repair_changes(orders: DataFrame) -> DataFrame:
@@ -123,7 +134,7 @@ def repair_changes(orders: DataFrame) -> DataFrame:
         for name, original in tl.REPAIRED
     }
     return (
-        orders_once(orders)
+        orders_once(orders, TIMELINE)
         .select(ORDER_ID, *tl.MILESTONES, *[c.alias(n) for n, c in tl.repaired_columns().items()])
         .select(ORDER_ID, *[c.alias(n) for n, c in moved.items()], F.when(tl.any_rule_broken(), 0).otherwise(1).alias("is_valid"))
         .filter((F.col("approved_moved") + F.col("carrier_moved") + F.col("customer_moved")) > 0)
@@ -140,7 +151,7 @@ def order_rule_flags(orders: DataFrame) -> DataFrame:
         | tl.before(repaired["customer_fixed"], repaired["carrier_fixed"])
         | tl.before(repaired["customer_fixed"], tl.PURCHASE)
     )
-    return orders_once(orders).select(
+    return orders_once(orders, TIMELINE).select(
         ORDER_ID,
         *[tl.rule_broken(code).alias(code.lower()) for code, *_ in tl.TIME_RULES],
         tl.any_rule_broken().alias("invalid"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions import timeline as tl
 from marketlens.operators import bi
 from marketlens.operators import quality as q
 from marketlens.sources.tables import SourceTables
@@ -77,7 +78,8 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The one-row KPI card."""
-    return bi.kpi_summary(q.orders_once(SourceTables(spark, folder).orders()))
+    columns = ["order_id", "order_status", *tl.MILESTONES, tl.PROMISED]
+    return bi.kpi_summary(q.orders_once(SourceTables(spark, folder).orders(), columns))
 
 
 def category_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ def _jobs() -> dict:
         module = importlib.import_module(f"marketlens.plans.{info.name}")
         for sql in PLAN_DIR.glob("*.sql"):
             fn = getattr(module, sql.stem, None)
-            if callable(fn):
+            if callable(fn) and fn.__module__ == module.__name__:
                 jobs[sql.stem] = fn
     return jobs
 
