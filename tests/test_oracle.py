@@ -10,28 +10,34 @@ from pathlib import Path
 import pytest
 
 import marketlens.plans as plans
+import marketlens.streaming as streaming
+from marketlens.operators.constraints import ConstraintViolation
 from tests.compare import assert_same, duckdb_over
 
-PLAN_DIR = Path(plans.__file__).parent
+PACKAGES = {"marketlens.plans": Path(plans.__file__).parent, "marketlens.streaming": Path(streaming.__file__).parent}
 
 
 def _jobs() -> dict:
     jobs = {}
-    for info in pkgutil.iter_modules([str(PLAN_DIR)]):
-        module = importlib.import_module(f"marketlens.plans.{info.name}")
-        for sql in PLAN_DIR.glob("*.sql"):
-            fn = getattr(module, sql.stem, None)
-            if callable(fn) and fn.__module__ == module.__name__:
-                jobs[sql.stem] = fn
+    for package, folder in PACKAGES.items():
+        for info in pkgutil.iter_modules([str(folder)]):
+            module = importlib.import_module(f"{package}.{info.name}")
+            for sql in folder.glob("*.sql"):
+                fn = getattr(module, sql.stem, None)
+                if callable(fn) and fn.__module__ == module.__name__:
+                    jobs[sql.stem] = (fn, sql)
     return jobs
 
 
 JOBS = _jobs()
 ORDERED = {"violation_summary"}
+# The irregular tables hold geolocation rows with a NULL city or state, part of
+# the clean geolocation key, so the clean layer must refuse them.
+REFUSED = {("rebuild_clean_layer", "odd"), ("full_refresh_run", "odd")}
 
 
 def test_every_sql_has_a_job():
-    assert {p.stem for p in PLAN_DIR.glob("*.sql")} == set(JOBS)
+    assert {p.stem for folder in PACKAGES.values() for p in folder.glob("*.sql")} == set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -39,5 +45,9 @@ def test_every_sql_has_a_job():
 def test_matches_sql(spark, data_dir, folder, name):
     path = f"{data_dir}/{folder}"
     con = duckdb_over(path)
-    sql = (PLAN_DIR / f"{name}.sql").read_text()
-    assert_same(JOBS[name](spark, path), con, sql, ordered=name in ORDERED)
+    fn, sql_file = JOBS[name]
+    if (name, folder) in REFUSED:
+        with pytest.raises(ConstraintViolation):
+            fn(spark, path)
+        return
+    assert_same(fn(spark, path), con, sql_file.read_text(), ordered=name in ORDERED)
