@@ -218,6 +218,18 @@ def category_sales_monthly(delivered: DataFrame, items: DataFrame, products: Dat
     Categories merge ignoring case, accents and trailing blanks; each group
     is labelled with its most frequent spelling over all item rows used, so a
     category carries the same label in every month.
+
+    The order-item-product join runs once, in one lineage:
+
+    1. rows are clustered by month, category and order, then summed per
+       spelling within that cluster (no further shuffle);
+    2. one spelling per order and category is marked, so the count of marks
+       is the exact number of distinct orders (a window over one order's
+       spellings of one category, a handful of rows);
+    3. the marks and sums roll up to month, category and spelling;
+    4. the label is chosen over that small table with a window per category
+       (one row per month and spelling), then the rows roll up to month and
+       category.
     """
     category = product_category()
     item_rows = items.select(ORDER_ID, "product_id", "price", "freight_value").join(
@@ -226,20 +238,45 @@ def category_sales_monthly(delivered: DataFrame, items: DataFrame, products: Dat
     rows = (
         delivered.select(ORDER_ID, tl.month_start(tl.PURCHASE).alias("month_start"))
         .join(item_rows, ORDER_ID, "inner")
-        .select(ORDER_ID, "month_start", "price", "freight_value", category.alias("category"))
-        .withColumn("category_key", fold_text("category"))
+        .select(
+            "month_start",
+            fold_text(category).alias("category_key"),
+            ORDER_ID,
+            F.rtrim(category).alias("spelling"),
+            "price",
+            "freight_value",
+        )
     )
-    per_order = _item_totals(rows, ["month_start", "category_key", ORDER_ID])
-    monthly = per_order.groupBy("month_start", "category_key").agg(
-        F.count(F.lit(1)).alias("delivered_orders"),
-        F.sum("revenue_without_freight").alias("revenue_without_freight"),
-        F.sum("freight_total").alias("freight_total"),
-        F.sum("gross_sales").alias("gross_sales"),
+    measures = ["revenue_without_freight", "freight_total", "gross_sales"]
+    per_order = (
+        rows.repartition("month_start", "category_key", ORDER_ID)
+        .groupBy("month_start", "category_key", ORDER_ID, "spelling")
+        .agg(
+            F.count(F.lit(1)).alias("item_rows"),
+            F.sum("price").alias("revenue_without_freight"),
+            F.sum("freight_value").alias("freight_total"),
+            F.sum(F.col("price") + F.col("freight_value")).alias("gross_sales"),
+        )
+    )
+    one_order = Window.partitionBy("month_start", "category_key", ORDER_ID).orderBy("spelling")
+    marked = per_order.withColumn("first_of_order", F.when(F.row_number().over(one_order) == 1, 1).otherwise(0))
+    per_spelling = marked.groupBy("month_start", "category_key", "spelling").agg(
+        F.sum("item_rows").alias("item_rows"),
+        F.sum("first_of_order").alias("delivered_orders"),
+        *[F.sum(m).alias(m) for m in measures],
     )
-    labels = rows.groupBy("category_key").agg(spelling_label("category").alias("product_category"))
-    return monthly.join(labels, "category_key", "inner").select(
-        "month_start", "product_category", "delivered_orders", "revenue_without_freight", "freight_total", "gross_sales"
+    spelling_total = F.sum("item_rows").over(Window.partitionBy("category_key", "spelling"))
+    labelled = per_spelling.withColumn("spelling_rows", spelling_total).withColumn(
+        "product_category",
+        F.first("spelling").over(
+            Window.partitionBy("category_key")
+            .orderBy(F.desc("spelling_rows"), F.asc("spelling"))
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ),
     )
+    return labelled.groupBy("month_start", "category_key", "product_category").agg(
+        F.sum("delivered_orders").cast("bigint").alias("delivered_orders"), *[F.sum(m).alias(m) for m in measures]
+    ).select("month_start", "product_category", "delivered_orders", *measures)
 
 
 def lead_time_with_state(facts: DataFrame, customers: DataFrame) -> DataFrame:
