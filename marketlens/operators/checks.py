@@ -28,6 +28,20 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def counted_findings(df: DataFrame, conditions: list[tuple[str, str, object]]) -> DataFrame:
+    """One aggregation over ``df`` counting the rows meeting each condition,
+    returned as ``(family, item, findings)`` rows.  ``conditions`` holds
+    ``(family, item, condition)``; a NULL condition counts as not met."""
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, (_, _, cond) in enumerate(conditions)])
+    rows = F.array(
+        *[
+            F.struct(F.lit(family).alias("family"), F.lit(item).alias("item"), F.col(f"c{i}").cast("bigint").alias("findings"))
+            for i, (family, item, _) in enumerate(conditions)
+        ]
+    )
+    return counts.select(F.inline(rows))
+
+
 def _header_free(df: DataFrame, table: str) -> DataFrame:
     """The translation table without its header-text row."""
     if table == "category_translation":
@@ -55,17 +69,16 @@ def check_unique_keys(tables: Tables, keys) -> DataFrame:
     return union_all(parts)
 
 
+def null_conditions(table: str, cols) -> list:
+    return [("nulls", f"{table}.{c}", F.col(c).isNull()) for c in cols]
+
+
 def check_not_null(tables: Tables, columns) -> DataFrame:
     """Per checked column: rows where it is NULL (repeats count)."""
-    parts = []
-    for table, cols in columns:
-        counts = _get(tables, table).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        parts.append(
-            counts.unpivot([], list(cols), "column_name", "null_count").select(
-                F.lit(table).alias("tbl"), "column_name", F.col("null_count").cast("bigint")
-            )
-        )
-    return union_all(parts)
+    parts = [counted_findings(_get(tables, table), null_conditions(table, cols)) for table, cols in columns]
+    return union_all(parts).select(
+        F.split("item", r"\.", 2)[0].alias("tbl"), F.split("item", r"\.", 2)[1].alias("column_name"), F.col("findings").alias("null_count")
+    )
 
 
 def domain_rules(statuses=ORDER_STATUSES) -> list[tuple[str, str, object]]:
@@ -80,17 +93,19 @@ def domain_rules(statuses=ORDER_STATUSES) -> list[tuple[str, str, object]]:
     ]
 
 
-def check_domains(tables: Tables, rules=None) -> DataFrame:
-    """Per rule: rows breaking it (all rows count; NULL never fails)."""
+def domain_conditions(rules=None) -> dict[str, list]:
+    """Failure conditions of the value rules, per table."""
     rules = rules if rules is not None else domain_rules()
     by_table: dict[str, list] = {}
     for table, name, cond in rules:
-        by_table.setdefault(table, []).append((name, cond))
-    parts = []
-    for table, named in by_table.items():
-        counts = _get(tables, table).agg(*[F.count_if(~F.coalesce(c, F.lit(True))).alias(n) for n, c in named])
-        parts.append(counts.unpivot([], [n for n, _ in named], "rule", "failures"))
-    return union_all(parts).select("rule", F.col("failures").cast("bigint"))
+        by_table.setdefault(table, []).append(("domains", name, ~F.coalesce(cond, F.lit(True))))
+    return by_table
+
+
+def check_domains(tables: Tables, rules=None) -> DataFrame:
+    """Per rule: rows breaking it (all rows count; NULL never fails)."""
+    parts = [counted_findings(_get(tables, table), conds) for table, conds in domain_conditions(rules).items()]
+    return union_all(parts).select(F.col("item").alias("rule"), F.col("findings").alias("failures"))
 
 
 def check_string_widths(tables: Tables, widths) -> DataFrame:

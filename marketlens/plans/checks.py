@@ -55,29 +55,28 @@ def payment_item_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def deep_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Every deep check as a counted flag: keys, NULLs, domains, orphans,
-    time rules and payment gaps (55 rows, zeros included)."""
+    time rules and payment gaps (55 rows, zeros included).
+
+    NULL and value-rule findings of a table come from one aggregation over
+    it, so each table is scanned once for both families."""
     t = SourceTables(spark, folder)
     get = t.__getitem__
     keys = k.check_unique_keys(get, s.SOURCE_KEYS).select(
         F.lit("keys").alias("family"), F.col("tbl").alias("item"), F.col("duplicated_keys").alias("findings")
     )
-    nulls = k.check_not_null(get, s.SOURCE_REQUIRED).select(
-        F.lit("nulls").alias("family"), F.concat_ws(".", "tbl", "column_name").alias("item"), F.col("null_count").alias("findings")
-    )
-    domains = k.check_domains(get).select(F.lit("domains").alias("family"), F.col("rule").alias("item"), F.col("failures").alias("findings"))
+    domains = k.domain_conditions()
+    per_table = []
+    for table, cols in s.SOURCE_REQUIRED:
+        per_table.append(k.counted_findings(get(table), k.null_conditions(table, cols) + domains.pop(table, [])))
+    per_table += [k.counted_findings(get(table), conds) for table, conds in domains.items()]
+    nulls_and_domains = k.union_all(per_table)
     orphans = k.foreign_key_status(get, s.RELATIONSHIPS).select(
         F.lit("orphans").alias("family"), F.col("relationship").alias("item"), F.col("orphan_rows").alias("findings")
     )
-    time_cols = ["t1", "t2", "t3", "t4", "earlier_than_purchase"]
-    time = q.time_rule_counts(t.orders()).unpivot([], time_cols, "item", "findings").select(
-        F.lit("time").alias("family"), "item", "findings"
+    flags = q.order_rule_flags(t.orders())
+    time = k.counted_findings(
+        flags, [("time", c, F.col(c)) for c in ("t1", "t2", "t3", "t4", "earlier_than_purchase")]
     )
     gaps = k.check_economic_consistency(t.items(), t.payments())
-    issues = ["gap", "no_items", "no_payments"]
-    economics = (
-        gaps.agg(*[F.count_if(F.col("issue") == i).alias(i) for i in issues])
-        .unpivot([], issues, "item", "findings")
-        .select(F.lit("economics").alias("family"), "item", "findings")
-    )
-    parts = [keys, nulls, domains, orphans, time, economics]
-    return k.union_all([p.select("family", "item", F.col("findings").cast("bigint")) for p in parts])
+    economics = k.counted_findings(gaps, [("economics", i, F.col("issue") == i) for i in ("gap", "no_items", "no_payments")])
+    return k.union_all([keys, nulls_and_domains, orphans, time, economics])

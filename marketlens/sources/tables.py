@@ -11,18 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class SourceTables:
-    """Lazy access to the tables of one folder by name."""
+    """Lazy access to the tables of one folder by name.
+
+    Each table is resolved once (file listing and schema) and the same
+    DataFrame is handed to every branch of a job, which also lets Spark
+    recognise repeated scans and shuffles of one table and reuse them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, suffix: str = ".parquet"):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.suffix = suffix
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}{self.suffix}"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(self.path(name))
+        return self._frames[name]
 
     def orders(self) -> DataFrame:
         return self["shop_orders"]
