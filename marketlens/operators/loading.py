@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import clean
 from marketlens.operators.ingest import append_new_keys
 from marketlens.sources.schemas import TableSpec
-from marketlens.sources.staged import name_translation_columns, reject_reason
+from marketlens.sources.staged import name_translation_columns, reject_reason, safe_cast
 
 
 def conform_raw_schema(staged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -22,9 +22,14 @@ def conform_raw_schema(staged: DataFrame, spec: TableSpec) -> DataFrame:
     a safe cast, so a bad value becomes NULL), plus ``reject_reason``."""
     if spec.name == "product_category_name_translation":
         staged = name_translation_columns(staged)
+    given = dict(staged.dtypes)
     typed = staged.select(
         *[
-            (F.col(c) if dict(staged.dtypes).get(c) == t or t == "string" else F.col(c).try_cast(t)).cast(spec.schema[c].dataType).alias(c)
+            (
+                safe_cast(F.col(c), spec.schema[c].dataType)
+                if given.get(c) == "string" and t != "string"
+                else F.col(c).cast(spec.schema[c].dataType)
+            ).alias(c)
             for c, t in spec.columns
         ]
     )

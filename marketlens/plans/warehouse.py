@@ -16,7 +16,7 @@ from marketlens.operators import clean as c
 from marketlens.operators import ingest, loading, quality, store, views
 from marketlens.operators.constraints import ConstraintViolation, constraint_counts
 from marketlens.sources import schemas as s
-from marketlens.sources.staged import name_translation_columns, with_arrival_order
+from marketlens.sources.staged import name_translation_columns, read_staged_csv, with_arrival_order
 from marketlens.sources.tables import SourceTables
 
 CLEAN_TABLES = ("orders", "order_items", "payments", "reviews", "customers", "sellers", "products", "geolocation")
@@ -49,6 +49,27 @@ def load_raw(spark: SparkSession, folder: str, store_dir: str) -> None:
         _load_table(spark, t[spec.source], spec, store_dir)
 
 
+def staged_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The nine staged tables as CSV text files under ``folder``, one
+    sub-folder per source table, read with their declared column names (the
+    translation with its positional names).  Only reviews, whose messages
+    hold line breaks, are read as multi-line records."""
+    frames = {}
+    for spec in s.RAW_TABLES:
+        names = s.TRANSLATION_POSITIONAL if spec.name == "product_category_name_translation" else tuple(spec.column_names)
+        frames[spec.source] = read_staged_csv(spark, f"{folder.rstrip('/')}/{spec.source}", names, multiline=spec.name == "reviews")
+    return frames
+
+
+def load_raw_from_csv(spark: SparkSession, folder: str, store_dir: str) -> DataFrame:
+    """Load staged CSV files (see ``staged_csv_tables``) into the raw layer
+    with the same rules as the Parquet load; returns raw row counts."""
+    frames = staged_csv_tables(spark, folder)
+    for spec in s.RAW_TABLES:
+        _load_table(spark, frames[spec.source], spec, store_dir)
+    return raw_counts(spark, store_dir)
+
+
 def load_raw_layer(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Load all staged tables into typed, keyed raw tables, inserting only
     new keys and setting aside rows that break a required column or width;

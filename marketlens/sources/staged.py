@@ -32,6 +32,30 @@ def read_staged_csv(spark: SparkSession, path: str, columns: tuple[str, ...], mu
     return spark.read.schema(schema).csv(path, header=True, escape='"', multiLine=multiline)
 
 
+def whole_seconds(ts):
+    """A zoneless timestamp rounded to the nearest whole second (half up)."""
+    shifted = ts + F.make_dt_interval(secs=F.lit(0.5))
+    return F.date_trunc("second", shifted).cast("timestamp_ntz")
+
+
+def safe_cast(col, data_type):
+    """Convert one text column to ``data_type``; a value that does not
+    convert becomes NULL, empty or blank text is NULL, and timestamps are
+    rounded to whole seconds, as the raw tables hold them."""
+    c = F.when(F.trim(col) != "", col)
+    type_name = data_type.simpleString()
+    if type_name == "string":
+        return c
+    if type_name == "timestamp_ntz":
+        return whole_seconds(F.trim(c).try_cast("timestamp_ntz"))
+    return F.trim(c).try_cast(data_type)
+
+
+def safe_cast_columns(text: DataFrame, schema: StructType) -> DataFrame:
+    """Convert text columns to the types of ``schema`` (see ``safe_cast``)."""
+    return text.select(*[safe_cast(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
 def with_arrival_order(scan: DataFrame) -> DataFrame:
     """Add ``_arrival``, the position of each row in its input (file, then
     row within the file).  ``scan`` must be a file scan."""
