@@ -23,6 +23,8 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096",
+    # keep several map outputs per shuffle at this small size, as a skew split divides them
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
@@ -69,4 +71,4 @@ def test_hot_seller_partition_is_split(spark, skewed):
     df = bi.order_items_enriched(spark, skewed)
     df.collect()
     final_plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "skew=true" in final_plan
+    assert "skew=true" in final_plan, final_plan
