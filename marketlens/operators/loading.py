@@ -37,12 +37,16 @@ def conform_raw_schema(staged: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def one_row_per_key(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Reviews keep their latest version; other keyed tables hold copies per
-    key, so any row stands for the key.  Keyless tables keep every row."""
+    """Reviews keep their latest version.  Where repeated keys are exact
+    copies, removing duplicate rows leaves one row per key with a hash
+    aggregation; other keyed tables keep any one row per key.  Keyless tables
+    keep every row."""
     if not spec.key:
         return df
     if spec.name == "reviews":
         return clean.dedupe_keep_latest(df, list(spec.key), clean.latest_review_order())
+    if spec.repeats_are_copies:
+        return df.distinct()
     return df.dropDuplicates(list(spec.key))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import analyses, bi, quality
+from marketlens.operators import bi, quality
 from marketlens.operators.checks import union_all
 
 # Quality views and the frame each one publishes.
@@ -97,5 +97,3 @@ def bi_frames(spark: SparkSession, orders: DataFrame, customers: DataFrame, sell
     )
     return frames
 
-
-__all__ = ["QUALITY_VIEWS", "BI_VIEWS", "publish_views", "view_row_counts", "quality_frames", "bi_frames", "analyses"]

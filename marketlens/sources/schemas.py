@@ -43,7 +43,8 @@ class TableSpec:
     ``source`` is the name of the staged input it loads from, ``key`` its
     unique key (empty when keyless), ``required`` the columns that may not be
     NULL and ``widths`` the maximum text length per column, counted after
-    removing trailing blanks.
+    removing trailing blanks.  ``repeats_are_copies`` marks inputs whose rows
+    sharing a key are exact copies of each other.
     """
 
     name: str
@@ -52,6 +53,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     widths: dict = field(default_factory=dict)
+    repeats_are_copies: bool = False
 
     @property
     def column_names(self) -> list[str]:
@@ -85,6 +87,7 @@ RAW_TABLES = (
         key=("order_id",),
         required=("order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_estimated_delivery_date"),
         widths={"order_id": 50, "customer_id": 50, "order_status": 20},
+        repeats_are_copies=True,
     ),
     TableSpec(
         "order_items",
@@ -101,6 +104,7 @@ RAW_TABLES = (
         key=("order_id", "order_item_id"),
         required=("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"),
         widths={"order_id": 50, "product_id": 50, "seller_id": 50},
+        repeats_are_copies=True,
     ),
     TableSpec(
         "payments",
@@ -115,6 +119,7 @@ RAW_TABLES = (
         key=("order_id", "payment_sequential"),
         required=("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
         widths={"order_id": 50, "payment_type": 30},
+        repeats_are_copies=True,
     ),
     TableSpec(
         "reviews",

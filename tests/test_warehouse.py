@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import store
+from marketlens.operators import store, views
 from marketlens.operators.constraints import ConstraintViolation
 from marketlens.plans import bi, clean, quality, warehouse
 
@@ -83,8 +83,10 @@ def test_published_views_replace_earlier_ones(spark, data_dir):
     a = {r.view_name: r.rows for r in warehouse.publish_bi_views(spark, f"{data_dir}/sf0.001").collect()}
     b = {r.view_name: r.rows for r in warehouse.publish_bi_views(spark, f"{data_dir}/sf0.01").collect()}
     assert len(a) == len(b) == 11
+    assert list(b) == list(views.BI_VIEWS)
     assert b["v_orders_core"] == spark.table("v_orders_core").count() != a["v_orders_core"]
     q = {r.view_name: r.rows for r in warehouse.publish_quality_views(spark, f"{data_dir}/sf0.01").collect()}
+    assert list(q) == list(views.QUALITY_VIEWS)
     assert q["valid_orders"] + q["invalid_orders_ids"] == q["orders_repaired"]
 
 
