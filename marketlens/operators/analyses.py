@@ -153,3 +153,58 @@ def first_sales_days(daily_sales: DataFrame, n: int = 10) -> DataFrame:
 def longest_lead_times(lead_time: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` slowest deliveries, ties by ``order_id``."""
     return lead_time.orderBy(F.desc("lead_time_days"), F.asc(ORDER_ID)).limit(n)
+
+
+def seller_performance(delivered_facts: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller: delivered valid orders holding the seller's items, item
+    rows, gross sales, late orders and late percentage, and the mean lead
+    time of those orders with a known delivery.
+
+    Items are first reduced to one row per seller and order with map-side
+    combining, so a seller holding a large share of all items sends one row
+    per order, not per item, through the join.
+    """
+    per_order = items.groupBy("seller_id", ORDER_ID).agg(
+        F.count(F.lit(1)).alias("item_rows"), F.sum(F.col("price") + F.col("freight_value")).alias("gross")
+    )
+    facts = delivered_facts.select(ORDER_ID, "late_flag", "lead_time_days")
+    rows = per_order.join(facts, ORDER_ID, "inner")
+    stats = rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum("item_rows").alias("items"),
+        F.coalesce(F.sum("gross"), F.lit(0)).cast("decimal(23,2)").alias("gross_sales"),
+        F.count_if(F.col("late_flag") == 1).alias("late_orders"),
+        F.sum(F.col("lead_time_days").cast("bigint")).alias("lead_sum"),
+        F.count("lead_time_days").alias("lead_count"),
+    )
+    return stats.join(sellers.select("seller_id", "seller_state"), "seller_id", "left").select(
+        "seller_id",
+        "seller_state",
+        "delivered_orders",
+        "items",
+        "gross_sales",
+        "late_orders",
+        ratio_half_up("late_orders", "delivered_orders", 2, 6, factor=100).alias("late_rate_pct"),
+        ratio_half_up("lead_sum", "lead_count", 2, 10).alias("avg_lead_time_days"),
+    )
+
+
+def review_score_by_lateness(delivered_facts: DataFrame, latest_reviews: DataFrame) -> DataFrame:
+    """Review scores of delivered valid orders, late against on time: the
+    reviews, their mean score and the share of low scores (1 or 2), each
+    review the latest version of its review id."""
+    scored = latest_reviews.select(ORDER_ID, "review_score").join(
+        delivered_facts.select(ORDER_ID, "late_flag"), ORDER_ID, "inner"
+    )
+    stats = scored.groupBy(F.when(F.col("late_flag") == 1, "late").otherwise("on_time").alias("delivery")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum(F.col("review_score").cast("bigint")).alias("score_sum"),
+        F.count("review_score").alias("scored"),
+        F.count_if(F.col("review_score") <= 2).alias("low_scores"),
+    )
+    return stats.select(
+        "delivery",
+        "reviews",
+        ratio_half_up("score_sum", "scored", 2, 4).alias("avg_review_score"),
+        ratio_half_up("low_scores", "scored", 2, 6, factor=100).alias("low_score_pct"),
+    )

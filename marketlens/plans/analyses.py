@@ -78,3 +78,17 @@ def approx_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct buyers per purchase month."""
     t = SourceTables(spark, folder)
     return approx.approx_buyers_by_month(bi.delivered_orders(bi_plans._valid(t)), t.customers())
+
+
+def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, sales, late rate and lead time per seller."""
+    t = SourceTables(spark, folder)
+    return a.seller_performance(bi_plans.delivered_facts(t), t.items(), t.sellers())
+
+
+def review_score_by_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Review scores of late against on-time delivered orders."""
+    from marketlens.operators.clean import dedupe_reviews
+
+    t = SourceTables(spark, folder)
+    return a.review_score_by_lateness(bi_plans.delivered_facts(t), dedupe_reviews(t.reviews()))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import marketlens.plans as plans
-from marketlens.plans import bi, clean
+from marketlens.plans import analyses, bi, clean
 from marketlens.sources.schemas import SOURCE_TABLES
 from marketlens.sources.tables import SourceTables
 from tests.compare import assert_same, duckdb_over
@@ -59,7 +59,15 @@ def skewed(spark, data_dir, scratch):
 
 @pytest.mark.parametrize(
     "job",
-    [bi.order_items_enriched, bi.repeat_customers, bi.category_sales_monthly, bi.daily_sales, clean.customers_by_city, bi.payment_mix],
+    [
+        bi.order_items_enriched,
+        bi.repeat_customers,
+        bi.category_sales_monthly,
+        bi.daily_sales,
+        clean.customers_by_city,
+        bi.payment_mix,
+        analyses.seller_performance,
+    ],
     ids=lambda f: f.__name__,
 )
 def test_hot_keys_keep_results_exact(spark, skewed, job):
