@@ -292,3 +292,18 @@ SOURCE_TABLES = (
     "geolocation",
     "payments_staged",
 )
+
+
+def _string_schema(names) -> StructType:
+    return StructType([StructField(n, StringType(), True) for n in names])
+
+
+# Declared schemas of the staged source tables, so readers never infer them.
+SOURCE_SCHEMAS = {
+    **{spec.source: StructType([StructField(c, spark_type(t), True) for c, t in spec.columns]) for spec in RAW_TABLES
+       if spec.source != "category_translation"},
+    "category_translation": _string_schema(TRANSLATION_POSITIONAL),
+    "payments_staged": _string_schema(
+        ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
+    ),
+}

@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.sources.schemas import SOURCE_SCHEMAS
+
 
 class SourceTables:
     """Lazy access to the tables of one folder by name.
 
-    Each table is resolved once (file listing and schema) and the same
-    DataFrame is handed to every branch of a job, which also lets Spark
-    recognise repeated scans and shuffles of one table and reuse them.
+    Each table is resolved once (file listing) and the same DataFrame is
+    handed to every branch of a job, which also lets Spark recognise repeated
+    scans and shuffles of one table and reuse them.  Known tables are read
+    with their declared schema, so no file footer is read to infer one and a
+    column of an unexpected type fails the read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, suffix: str = ".parquet"):
@@ -29,7 +33,9 @@ class SourceTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(self.path(name))
+            schema = SOURCE_SCHEMAS.get(name)
+            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+            self._frames[name] = reader.parquet(self.path(name))
         return self._frames[name]
 
     def orders(self) -> DataFrame:
