@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import timeline as tl
 from marketlens.functions.numeric import exceeds_fraction, ratio_half_up
+from marketlens.functions.text import fold_text, spelling_label
 from marketlens.operators.quality import ORDER_ID, orders_once
 
 
@@ -208,3 +209,28 @@ def review_score_by_lateness(delivered_facts: DataFrame, latest_reviews: DataFra
         ratio_half_up("score_sum", "scored", 2, 4).alias("avg_review_score"),
         ratio_half_up("low_scores", "scored", 2, 6, factor=100).alias("low_score_pct"),
     )
+
+
+def state_monthly_late_rate(delivered_with_state: DataFrame) -> DataFrame:
+    """Delivered orders, late orders and late percentage per customer state
+    and purchase month, states merged ignoring case, accents and trailing
+    blanks.  A state keeps one label across months: its most frequent
+    spelling over all its delivered orders (ties to the smallest), taken from
+    a per-state aggregate joined back to the per-month rows."""
+    rows = delivered_with_state.select(
+        fold_text("customer_state").alias("state_key"),
+        "customer_state",
+        tl.month_start("purchase_ts").alias("month_start"),
+        "late_flag",
+    )
+    monthly = rows.groupBy("state_key", "month_start").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.count_if(F.col("late_flag") == 1).alias("late_orders")
+    )
+    labels = rows.groupBy("state_key").agg(spelling_label("customer_state").alias("customer_state"))
+    return monthly.join(labels, monthly["state_key"].eqNullSafe(labels["state_key"]), "inner").select(
+        "customer_state",
+        "month_start",
+        "delivered_orders",
+        "late_orders",
+        ratio_half_up("late_orders", "delivered_orders", 2, 6, factor=100).alias("late_rate_pct"),
+    )

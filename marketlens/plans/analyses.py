@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import analyses as a
 from marketlens.operators import approx
 from marketlens.operators import bi
+from marketlens.operators.clean import dedupe_reviews
 from marketlens.plans import bi as bi_plans
 from marketlens.sources.tables import SourceTables
 
@@ -88,7 +89,12 @@ def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_score_by_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Review scores of late against on-time delivered orders."""
-    from marketlens.operators.clean import dedupe_reviews
-
     t = SourceTables(spark, folder)
     return a.review_score_by_lateness(bi_plans.delivered_facts(t), dedupe_reviews(t.reviews()))
+
+
+def state_monthly_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rate per customer state and purchase month."""
+    t = SourceTables(spark, folder)
+    facts = bi_plans.delivered_facts(t).join(t.customers().select("customer_id", "customer_state"), "customer_id", "left")
+    return a.state_monthly_late_rate(facts)
