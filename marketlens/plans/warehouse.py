@@ -49,15 +49,15 @@ def load_raw(spark: SparkSession, folder: str, store_dir: str) -> None:
         _load_table(spark, t[spec.source], spec, store_dir)
 
 
-def staged_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The nine staged tables as CSV text files under ``folder``, one
+def staged_csv_tables(spark: SparkSession, csv_folder: str) -> dict[str, DataFrame]:
+    """The nine staged tables as CSV text files under ``csv_folder``, one
     sub-folder per source table, read with their declared column names (the
     translation with its positional names).  Only reviews, whose messages
     hold line breaks, are read as multi-line records."""
     frames = {}
     for spec in s.RAW_TABLES:
         names = s.TRANSLATION_POSITIONAL if spec.name == "product_category_name_translation" else tuple(spec.column_names)
-        frames[spec.source] = read_staged_csv(spark, f"{folder.rstrip('/')}/{spec.source}", names, multiline=spec.name == "reviews")
+        frames[spec.source] = read_staged_csv(spark, f"{csv_folder.rstrip('/')}/{spec.source}", names, multiline=spec.name == "reviews")
     return frames
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from marketlens.functions.text import fold_literal
 
 from marketlens.plans import analyses, bi
@@ -27,8 +29,9 @@ def test_lead_time_quantiles(spark, data_dir):
         assert within_rank_error(values, v, q)
 
 
-def test_state_quantiles(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_state_quantiles(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     rows = bi.state_rows(SourceTables(spark, folder)).collect()
     by_label = {r.customer_state: r for r in analyses.approx_state_lead_time(spark, folder).collect()}
     labels = {r.customer_state: r.delivered_orders for r in bi.state_lead_time(spark, folder).collect()}
