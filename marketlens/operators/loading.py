@@ -51,11 +51,21 @@ def one_row_per_key(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def prepare_raw(staged: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """(rows to store, rows set aside) for one staged table."""
-    shaped = one_row_per_key(conform_raw_schema(staged, spec), spec)
-    accepted = shaped.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-    rejected = shaped.filter(F.col("reject_reason").isNotNull())
-    return accepted, rejected
+    """(rows to store, rows set aside) for one staged table.
+
+    Reviews choose their latest version first, so a chosen version that
+    breaks a rule is set aside and its review is not stored.  For the other
+    tables, rows sharing a key are copies (or the key is unique), so rows are
+    set aside before de-duplication: the set-aside rows are then a filtered
+    scan, and only the rows to store go through the de-duplicating shuffle.
+    """
+    conformed = conform_raw_schema(staged, spec)
+    is_rejected = F.col("reject_reason").isNotNull()
+    if spec.name == "reviews":
+        shaped = one_row_per_key(conformed, spec)
+        return shaped.filter(~is_rejected).drop("reject_reason"), shaped.filter(is_rejected)
+    accepted = one_row_per_key(conformed.filter(~is_rejected).drop("reject_reason"), spec)
+    return accepted, conformed.filter(is_rejected)
 
 
 def new_rows(accepted: DataFrame, stored: DataFrame | None, spec: TableSpec) -> DataFrame:
