@@ -1,7 +1,8 @@
 """Session settings the jobs are designed for.
 
-Timestamps are zoneless, so the session time zone must be UTC for month and
-week boundaries and whole-second rounding to be exact.  Adaptive execution
+Timestamps are zoneless and the jobs use zoneless arithmetic, so results
+do not depend on the session time zone; UTC keeps displayed zoned values
+unsurprising.  Adaptive execution
 chooses broadcast joins from measured sizes and splits skewed partitions of
 hot keys; the RocksDB state store keeps large streaming state off the heap.
 """

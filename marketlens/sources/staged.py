@@ -33,9 +33,14 @@ def read_staged_csv(spark: SparkSession, path: str, columns: tuple[str, ...], mu
 
 
 def whole_seconds(ts):
-    """A zoneless timestamp rounded to the nearest whole second (half up)."""
-    shifted = ts + F.make_dt_interval(secs=F.lit(0.5))
-    return F.date_trunc("second", shifted).cast("timestamp_ntz")
+    """A zoneless timestamp rounded to the nearest whole second (half up).
+
+    Only zoneless arithmetic is used, so the result does not depend on the
+    session time zone (a round trip through a zoned timestamp would move
+    times that fall in a daylight-saving gap)."""
+    fraction = F.date_part(F.lit("SECOND"), ts) - F.second(ts)
+    shift = F.when(fraction >= F.lit(0.5), F.lit(1) - fraction).otherwise(-fraction)
+    return ts + F.make_dt_interval(secs=shift)
 
 
 def safe_cast(col, data_type):
