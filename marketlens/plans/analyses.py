@@ -78,7 +78,8 @@ def approx_state_lead_time(spark: SparkSession, folder: str) -> DataFrame:
 def approx_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct buyers per purchase month."""
     t = SourceTables(spark, folder)
-    return approx.approx_buyers_by_month(bi.delivered_orders(bi_plans._valid(t)), t.customers())
+    columns = [*bi_plans.ORDER_RULE_COLUMNS, "customer_id"]
+    return approx.approx_buyers_by_month(bi.delivered_orders(bi_plans._valid(t, columns)), t.customers())
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:

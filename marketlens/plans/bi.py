@@ -11,12 +11,19 @@ from marketlens.operators import quality as q
 from marketlens.sources.tables import SourceTables
 
 
-def _valid(t: SourceTables) -> DataFrame:
-    return q.valid_orders(q.orders_once(t.orders()))
+# Order columns a job reads: the id, status and milestones decide validity
+# and delivery; the customer and the promised day only where a job uses them.
+ORDER_RULE_COLUMNS = ["order_id", "order_status", *tl.MILESTONES]
 
 
-def _delivered(t: SourceTables) -> DataFrame:
-    return bi.delivered_orders(_valid(t))
+def _valid(t: SourceTables, columns=None) -> DataFrame:
+    """Valid orders once per id, projected to ``columns`` (all by default)
+    before the de-duplication so the scan reads only those columns."""
+    return q.valid_orders(q.orders_once(t.orders(), columns))
+
+
+def _delivered(t: SourceTables, columns=None) -> DataFrame:
+    return bi.delivered_orders(_valid(t, columns))
 
 
 def lead_time_rows(t: SourceTables) -> DataFrame:
@@ -57,7 +64,7 @@ def payments_per_order(spark: SparkSession, folder: str) -> DataFrame:
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered sales per purchase date from valid orders."""
     t = SourceTables(spark, folder)
-    return bi.daily_sales(_delivered(t), t.items())
+    return bi.daily_sales(_delivered(t, ORDER_RULE_COLUMNS), t.items())
 
 
 def delivery_lead_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +92,7 @@ def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 def category_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered sales per purchase month and product category."""
     t = SourceTables(spark, folder)
-    return bi.category_sales_monthly(_delivered(t), t.items(), t.products())
+    return bi.category_sales_monthly(_delivered(t, ORDER_RULE_COLUMNS), t.items(), t.products())
 
 
 def state_lead_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +103,7 @@ def state_lead_time(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Per buyer: delivered valid orders, repeater flag and gross sales."""
     t = SourceTables(spark, folder)
-    return bi.repeat_customers(_delivered(t), t.items(), t.customers())
+    return bi.repeat_customers(_delivered(t, [*ORDER_RULE_COLUMNS, "customer_id"]), t.items(), t.customers())
 
 
 def bi_key_counts(spark: SparkSession, folder: str) -> DataFrame:
