@@ -79,6 +79,21 @@ def load_raw_layer(spark: SparkSession, folder: str, store_dir: str | None = Non
     return raw_counts(spark, store_dir)
 
 
+def reset_and_reload(
+    spark: SparkSession, folder: str, store_dir: str, reset: tuple[str, ...] = ("reviews",)
+) -> DataFrame:
+    """Reload the raw tables named in ``reset`` from scratch (their stored
+    rows are replaced) and load the other staged tables insert-only; returns
+    the stored row count per raw table."""
+    unknown = set(reset) - set(s.RAW)
+    if unknown:
+        raise ValueError(f"unknown raw tables: {sorted(unknown)}")
+    t = SourceTables(spark, folder)
+    for spec in s.RAW_TABLES:
+        _load_table(spark, t[spec.source], spec, store_dir, mode="overwrite" if spec.name in reset else "append")
+    return raw_counts(spark, store_dir)
+
+
 def reload_reviews_only(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Replace the stored raw reviews with a fresh load of the staged reviews
     (latest version per review; over-wide titles set aside) and return them.

@@ -93,3 +93,15 @@ def test_published_views_replace_earlier_ones(spark, data_dir):
 def test_layer_counts_reconcile(spark, data_dir):
     for r in warehouse.layer_count_reconciliation(spark, f"{data_dir}/sf0.01").collect():
         assert r.diff == 0, r
+
+
+def test_reset_and_reload_replaces_only_the_named_tables(spark, data_dir, store_dir):
+    first = rows(warehouse.load_raw_layer(spark, f"{data_dir}/sf0.001", store_dir))
+    reloaded = {r.tbl: r.rows for r in warehouse.reset_and_reload(spark, f"{data_dir}/sf0.01", store_dir, ("reviews", "orders")).collect()}
+    small = {r[0]: r[1] for r in first}
+    sf001 = {r.tbl: r.rows for r in warehouse.load_raw_layer(spark, f"{data_dir}/sf0.01", tempfile.mkdtemp(prefix="store-", dir=os.path.dirname(store_dir))).collect()}
+    assert reloaded["reviews"] == sf001["reviews"] and reloaded["orders"] == sf001["orders"]
+    # insert-only tables keep the earlier rows and add the new keys
+    assert small["payments"] <= reloaded["payments"] <= small["payments"] + sf001["payments"]
+    with pytest.raises(ValueError):
+        warehouse.reset_and_reload(spark, f"{data_dir}/sf0.01", store_dir, ("nope",))
