@@ -67,13 +67,6 @@ def with_arrival_order(scan: DataFrame) -> DataFrame:
     return scan.select("*", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_arrival"))
 
 
-def _is_header(columns: tuple[str, ...]):
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.coalesce(F.lower(F.trim(F.col(c))) == F.lit(c.lower()), F.lit(False))
-    return cond
-
-
 def read_staged_payments(staged: DataFrame) -> DataFrame:
     """Staged payments as trimmed text, empty text as NULL, the repeated
     header row dropped; every other row kept, repeats included."""
@@ -81,7 +74,7 @@ def read_staged_payments(staged: DataFrame) -> DataFrame:
     trimmed = staged.select(
         *[F.when(F.trim(F.col(c)) != "", F.trim(F.col(c))).alias(c) for c in PAYMENT_COLUMNS], *extra
     )
-    return trimmed.filter(~_is_header(PAYMENT_COLUMNS))
+    return drop_header_rows(trimmed, PAYMENT_COLUMNS)
 
 
 def parse_staged_payments(text: DataFrame) -> DataFrame:
@@ -120,13 +113,28 @@ def conform_staged_payments(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reject_reason(PAYMENT_COLUMNS, PAYMENT_COLUMNS, PAYMENT_WIDTHS))
 
 
+def rename_positional_columns(df: DataFrame, names, positional=None) -> DataFrame:
+    """Give real names to a table that arrived with positional column names
+    (``column1``, ``column2``, ...); a table already carrying other names is
+    returned unchanged."""
+    positional = tuple(positional or (f"column{i + 1}" for i in range(len(names))))
+    if tuple(df.columns[: len(positional)]) != positional:
+        return df
+    return df.withColumnsRenamed(dict(zip(positional, names)))
+
+
+def drop_header_rows(df: DataFrame, names) -> DataFrame:
+    """Drop rows whose values repeat the column names (ignoring case and
+    surrounding blanks): a header that arrived as data."""
+    header = F.lit(True)
+    for c in names:
+        header = header & F.coalesce(F.lower(F.trim(F.col(c))) == F.lit(c.lower()), F.lit(False))
+    return df.filter(~header)
+
+
 def name_translation_columns(translation: DataFrame) -> DataFrame:
     """The translation table with its real column names, without the row
     that repeats the header as data."""
     real = RAW["product_category_name_translation"].column_names
-    if tuple(translation.columns[:2]) == TRANSLATION_POSITIONAL:
-        translation = translation.withColumnsRenamed(dict(zip(TRANSLATION_POSITIONAL, real)))
-    header = F.lit(True)
-    for c in real:
-        header = header & F.coalesce(F.lower(F.trim(F.col(c))) == F.lit(c), F.lit(False))
-    return translation.filter(~header).select(*real)
+    named = rename_positional_columns(translation, real, TRANSLATION_POSITIONAL)
+    return drop_header_rows(named, real).select(*real)

@@ -77,3 +77,13 @@ def test_csv_files_run_the_warehouse_end_to_end(spark, data_dir, scratch):
     assert rows(warehouse.load_raw_from_csv(spark, staged, from_csv)) == csv_counts
     clean_counts = rows(warehouse.rebuild_clean(spark, from_csv))
     assert clean_counts == rows(warehouse.rebuild_clean(spark, from_parquet))
+
+
+def test_positional_names_and_header_rows(spark):
+    from marketlens.sources.staged import drop_header_rows, rename_positional_columns
+
+    df = spark.createDataFrame([(" Name ", "ENGLISH"), ("a", "b"), (None, "english")], "column1 string, column2 string")
+    named = rename_positional_columns(df, ["name", "english"])
+    assert named.columns == ["name", "english"]
+    assert rename_positional_columns(named, ["x", "y"]).columns == ["name", "english"]
+    assert [tuple(r) for r in drop_header_rows(named, ["name", "english"]).collect()] == [("a", "b"), (None, "english")]
