@@ -15,6 +15,8 @@ JOBS = [
     (bi, "category_sales_monthly"), (bi, "state_lead_time"), (bi, "repeat_customers"), (quality, "time_violations"),
     (analyses, "weekly_late_rate_alerts"), (analyses, "weekly_extreme_late_orders"), (checks, "payment_item_gaps"),
     (clean, "clean_geolocation"), (clean, "customers_by_city"), (clean, "dedupe_reviews"),
+    (analyses, "seller_performance"), (analyses, "review_score_by_lateness"), (analyses, "state_monthly_late_rate"),
+    (quality, "quality_snapshot"), (bi, "payments_per_order"), (analyses, "approx_buyers_by_month"),
 ]
 
 
