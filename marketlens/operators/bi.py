@@ -104,6 +104,16 @@ def payments_per_order(payments_valid: DataFrame) -> DataFrame:
     return payments_valid.groupBy(ORDER_ID).agg(F.sum("payment_value").alias("order_payment_total"))
 
 
+# Types of summed money: a sum of decimal(12,2) values, and of their pairwise
+# sums, as a single flat sum over the item rows would type them.
+SUM_TYPES = {"revenue_without_freight": "decimal(22,2)", "freight_total": "decimal(22,2)", "gross_sales": "decimal(23,2)"}
+
+
+def _sum_again(column: str):
+    """Sum of per-order sums, typed as the flat sum over item rows."""
+    return F.sum(column).cast(SUM_TYPES[column]).alias(column)
+
+
 def _item_totals(items: DataFrame, keys: list) -> DataFrame:
     """Item measures reduced to ``keys`` (order grain and finer)."""
     return items.groupBy(*keys).agg(
@@ -131,9 +141,9 @@ def daily_sales(delivered: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("purchase_date")
         .agg(
             F.count(F.lit(1)).alias("delivered_orders"),
-            F.sum("revenue_without_freight").alias("revenue_without_freight"),
-            F.sum("freight_total").alias("freight_total"),
-            F.sum("gross_sales").alias("gross_sales"),
+            _sum_again("revenue_without_freight"),
+            _sum_again("freight_total"),
+            _sum_again("gross_sales"),
         )
     )
 
@@ -276,7 +286,7 @@ def category_sales_monthly(delivered: DataFrame, items: DataFrame, products: Dat
         ),
     )
     return labelled.groupBy("month_start", "category_key", "product_category").agg(
-        F.sum("delivered_orders").cast("bigint").alias("delivered_orders"), *[F.sum(m).alias(m) for m in measures]
+        F.sum("delivered_orders").cast("bigint").alias("delivered_orders"), *[_sum_again(m) for m in measures]
     ).select("month_start", "product_category", "delivered_orders", *measures)
 
 

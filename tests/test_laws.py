@@ -74,3 +74,12 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_sales_columns_keep_their_money_types(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    money = {"revenue_without_freight": "decimal(22,2)", "freight_total": "decimal(22,2)", "gross_sales": "decimal(23,2)"}
+    for job in (bi.daily_sales, bi.category_sales_monthly, analyses.first_sales_days):
+        types = {f.name: f.dataType.simpleString() for f in job(spark, folder).schema.fields}
+        assert {k: types[k] for k in money} == money, job.__name__
+        assert types["delivered_orders"] == "bigint"
