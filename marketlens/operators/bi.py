@@ -320,7 +320,9 @@ def state_lead_time_stats(rows: DataFrame) -> DataFrame:
         mean_half_up("lead_sum", "lead_count", 2, 10).alias("avg_lead_time_days"),
         F.col("pcts")[0].alias("p50_lead_time_days"),
         F.col("pcts")[1].alias("p90_lead_time_days"),
-        (F.col("lead_sum").cast("decimal(38,0)") / F.col("lead_count")).alias("exact_mean"),
+        # A correctly rounded quotient of two whole numbers: equal means compare
+        # equal, and distinct means stay distinct far beyond any decimal scale.
+        (F.col("lead_sum").cast("double") / F.col("lead_count").cast("double")).alias("exact_mean"),
     )
 
 
