@@ -201,15 +201,19 @@ def kpi_summary(clean: DataFrame) -> DataFrame:
     fixed = tl.repaired_columns()["customer_fixed"]
     invalid = tl.any_rule_broken()
     delivered = ~invalid & tl.is_delivered()
-    late = delivered & (tl.delivered_after_deadline(fixed) == 1)
-    lead = F.when(delivered, tl.calendar_days(tl.PURCHASE, fixed))
-    counts = clean.agg(
+    flags = clean.select(
+        invalid.alias("invalid"),
+        delivered.alias("delivered"),
+        (delivered & (tl.delivered_after_deadline(fixed) == 1)).alias("late"),
+        F.when(delivered, tl.calendar_days(tl.PURCHASE, fixed)).cast("bigint").alias("lead"),
+    )
+    counts = flags.agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.count_if(invalid).alias("invalid_orders"),
-        F.count_if(delivered).alias("delivered_orders_valid"),
-        F.count_if(late).alias("late_orders"),
-        F.sum(lead.cast("bigint")).alias("lead_sum"),
-        F.count(lead).alias("lead_count"),
+        F.count_if("invalid").alias("invalid_orders"),
+        F.count_if("delivered").alias("delivered_orders_valid"),
+        F.count_if("late").alias("late_orders"),
+        F.sum("lead").alias("lead_sum"),
+        F.count("lead").alias("lead_count"),
     )
     return counts.select(
         F.col("total_orders").alias("total_orders_raw"),
