@@ -62,9 +62,11 @@ def check_unique_keys(tables: Tables, keys) -> DataFrame:
         per_key = df.filter(not_null).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             per_key.agg(
+                F.lit(table).alias("tbl"),
+                F.lit(", ".join(key)).alias("key_columns"),
                 F.count_if(F.col("n") > 1).alias("duplicated_keys"),
                 F.coalesce(F.sum("n") - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("surplus_rows"),
-            ).select(F.lit(table).alias("tbl"), F.lit(", ".join(key)).alias("key_columns"), "duplicated_keys", "surplus_rows")
+            )
         )
     return union_all(parts)
 
@@ -155,12 +157,12 @@ def foreign_key_status(tables: Tables, relationships) -> DataFrame:
     parts = []
     for child, ccol, parent, pcol in relationships:
         orphans = find_orphans(_get(tables, child), ccol, _get(tables, parent), pcol)
-        total = orphans.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"))
+        total = F.coalesce(F.sum("child_rows"), F.lit(0)).cast("bigint")
         parts.append(
-            total.select(
+            orphans.agg(
                 F.lit(f"{child}.{ccol}").alias("relationship"),
-                "orphan_rows",
-                F.when(F.col("orphan_rows") > 0, 1).otherwise(0).alias("is_not_trusted"),
+                total.alias("orphan_rows"),
+                F.when(total > 0, 1).otherwise(0).alias("is_not_trusted"),
             )
         )
     return union_all(parts)
@@ -168,9 +170,7 @@ def foreign_key_status(tables: Tables, relationships) -> DataFrame:
 
 def table_row_counts(tables: Tables, names) -> DataFrame:
     """One ``(tbl, rows)`` row per table, rows as given."""
-    return union_all(
-        [_get(tables, n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("tbl"), "rows") for n in names]
-    )
+    return union_all([_get(tables, n).agg(F.lit(n).alias("tbl"), F.count(F.lit(1)).alias("rows")) for n in names])
 
 
 def check_economic_consistency(items: DataFrame, payments: DataFrame, tolerance: str = "0.01") -> DataFrame:

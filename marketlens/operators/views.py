@@ -50,9 +50,7 @@ def publish_views(frames: Mapping[str, DataFrame]) -> list[str]:
 
 def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     """One ``(view_name, rows)`` row per view, counted in one job."""
-    return union_all(
-        [spark.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("view_name"), "rows") for n in names]
-    )
+    return union_all([spark.table(n).agg(F.lit(n).alias("view_name"), F.count(F.lit(1)).alias("rows")) for n in names])
 
 
 def quality_frames(orders: DataFrame, items: DataFrame, payments: DataFrame) -> dict[str, DataFrame]:
