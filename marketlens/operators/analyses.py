@@ -234,3 +234,39 @@ def state_monthly_late_rate(delivered_with_state: DataFrame) -> DataFrame:
         "late_orders",
         ratio_half_up("late_orders", "delivered_orders", 2, 6, factor=100).alias("late_rate_pct"),
     )
+
+
+def installment_mix(payments_valid: DataFrame) -> DataFrame:
+    """Payments and amount per payment type and installment count, with the
+    row's percentage of its type's payments.
+
+    Types merge ignoring case, accents and trailing blanks (NULL is
+    ``unknown``) and keep one label across installment counts: the type's
+    most frequent spelling (ties to the smallest), chosen by a window over
+    the aggregated rows, a handful per type.
+    """
+    kind = F.coalesce(F.col("payment_type"), F.lit("unknown"))
+    per_spelling = payments_valid.groupBy(
+        fold_text(kind).alias("type_key"), F.rtrim(kind).alias("spelling"), "payment_installments"
+    ).agg(F.count(F.lit(1)).alias("payments"), F.sum("payment_value").alias("amount"))
+    by_type = Window.partitionBy("type_key")
+    spelling_rows = F.sum("payments").over(Window.partitionBy("type_key", "spelling"))
+    labelled = per_spelling.withColumn("spelling_rows", spelling_rows).withColumn(
+        "payment_type",
+        F.first("spelling").over(
+            by_type.orderBy(F.desc("spelling_rows"), F.asc("spelling")).rowsBetween(
+                Window.unboundedPreceding, Window.unboundedFollowing
+            )
+        ),
+    )
+    rows = labelled.groupBy("type_key", "payment_type", "payment_installments").agg(
+        F.sum("payments").alias("payments"), F.sum("amount").cast("decimal(22,2)").alias("amount")
+    )
+    type_payments = F.sum("payments").over(by_type)
+    return rows.select(
+        "payment_type",
+        "payment_installments",
+        "payments",
+        "amount",
+        ratio_half_up(F.col("payments"), type_payments, 2, 6, factor=100).alias("pct_of_type_payments"),
+    )

@@ -10,6 +10,7 @@ from marketlens.operators import analyses as a
 from marketlens.operators import approx
 from marketlens.operators import bi
 from marketlens.operators.clean import dedupe_reviews
+from marketlens.operators.quality import payments_valid
 from marketlens.plans import bi as bi_plans
 from marketlens.sources.tables import SourceTables
 
@@ -99,3 +100,9 @@ def state_monthly_late_rate(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     facts = bi_plans.delivered_facts(t).join(t.customers().select("customer_id", "customer_state"), "customer_id", "left")
     return a.state_monthly_late_rate(facts)
+
+
+def installment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments and amount per payment type and installment count."""
+    t = SourceTables(spark, folder)
+    return a.installment_mix(payments_valid(t.payments(), t.orders()))

@@ -7,6 +7,10 @@ import importlib
 import pytest
 
 EXPECTED = {
+    "analyses.installment_mix": (
+        "payment_type string, payment_installments int, payments bigint, "
+        "amount decimal(22,2), pct_of_type_payments decimal(6,2)"
+    ),
     "analyses.approx_buyers_by_month": "month_start date, delivered_orders bigint, buyers bigint",
     "analyses.approx_lead_time_quantiles": "orders bigint, p50 int, p90 int, p95 int",
     "analyses.approx_state_lead_time": "customer_state string, delivered_orders bigint, p50 int, p90 int",
