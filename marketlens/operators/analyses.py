@@ -270,3 +270,28 @@ def installment_mix(payments_valid: DataFrame) -> DataFrame:
         "amount",
         ratio_half_up(F.col("payments"), type_payments, 2, 6, factor=100).alias("pct_of_type_payments"),
     )
+
+
+def review_response_time(latest_reviews: DataFrame) -> DataFrame:
+    """Per month of review creation: reviews, reviews never answered, and the
+    mean (rounded half up to 2 places), median and 90th percentile of the
+    calendar days from creation to answer over answered reviews.  Each
+    review counts once, in its latest version; the percentile state holds
+    one counter per distinct day count."""
+    days = tl.calendar_days("review_creation_date", "review_answer_timestamp")
+    rows = latest_reviews.select(tl.month_start("review_creation_date").alias("month_start"), days.alias("days"))
+    stats = rows.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("days").isNull()).alias("unanswered"),
+        F.sum(F.col("days").cast("bigint")).alias("day_sum"),
+        F.count("days").alias("answered"),
+        F.percentile("days", F.array(F.lit(0.5), F.lit(0.9))).alias("pcts"),
+    )
+    return stats.select(
+        "month_start",
+        "reviews",
+        "unanswered",
+        ratio_half_up("day_sum", "answered", 2, 10).alias("avg_response_days"),
+        F.col("pcts")[0].alias("p50_response_days"),
+        F.col("pcts")[1].alias("p90_response_days"),
+    )

@@ -106,3 +106,8 @@ def installment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Payments and amount per payment type and installment count."""
     t = SourceTables(spark, folder)
     return a.installment_mix(payments_valid(t.payments(), t.orders()))
+
+
+def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from review creation to answer per creation month."""
+    return a.review_response_time(dedupe_reviews(SourceTables(spark, folder).reviews()))

@@ -7,6 +7,10 @@ import importlib
 import pytest
 
 EXPECTED = {
+    "analyses.review_response_time": (
+        "month_start date, reviews bigint, unanswered bigint, avg_response_days decimal(10,2), "
+        "p50_response_days double, p90_response_days double"
+    ),
     "analyses.installment_mix": (
         "payment_type string, payment_installments int, payments bigint, "
         "amount decimal(22,2), pct_of_type_payments decimal(6,2)"
