@@ -17,6 +17,7 @@ JOBS = [
     (clean, "clean_geolocation"), (clean, "customers_by_city"), (clean, "dedupe_reviews"),
     (analyses, "seller_performance"), (analyses, "review_score_by_lateness"), (analyses, "state_monthly_late_rate"),
     (quality, "quality_snapshot"), (bi, "payments_per_order"), (analyses, "approx_buyers_by_month"),
+    (analyses, "installment_mix"), (analyses, "review_response_time"),
 ]
 
 
