@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import regex
@@ -60,8 +61,7 @@ class WordEncoder:
         self.final = {t[: -len(END)]: self.ids[t] for t in whole if t.endswith(END)}
         made = {left + right: (left, right) for left, right in reversed(self.rank)}
         self.edges = [tuple(self.edge(t, made, side) for side in (1, 0)) if t in whole else ((), ()) for t in self.tokens]
-        self.longest = max(map(len, self.inner))
-        self.longest_final = max(map(len, self.final))
+        self.longest = max(map(len, [*self.inner, *self.final]))
         self.apart: dict[int, bool] = {}
 
     def split(self, token: str) -> list[str]:
@@ -114,43 +114,51 @@ class WordEncoder:
         self.apart[left << 20 | right] = known
         return known
 
-    def last_token(self, word: str, end: int, states: list[tuple[int, int]], table: dict[str, int], longest: int) -> tuple[int, int]:
-        """The last token of ``word[:end]`` and where it begins."""
-        apart, seen = self.apart, table.get
-        for start in range(max(0, end - longest), end):
-            token = seen(word[start:end])
-            if token is None:
-                continue
-            if start == 0:
-                return token, 0
-            before = states[start - 1][0]
-            known = apart.get(before << 20 | token)
-            if known or known is None and self.stays_apart(before, token):
-                return token, start
-        raise ValueError(f"no token ends {word[:end]!r}")
-
     def encode_sorted(self, words: list[str]) -> list[list[int]]:
         """Ids of each word, given as byte symbols in sorted order.
 
-        Sorted order is the depth-first order of the trie: ``states`` holds the
-        nodes on the path to the current word, and a word keeps those of the
-        prefix that it shares with the word before it.
+        Sorted order is the depth-first order of the trie: ``tokens`` and
+        ``starts`` hold the states on the path to the current word (the last
+        token of each prefix, and where it begins), and a word keeps those of
+        the prefix that it shares with the word before it.
         """
-        out, states, before = [], [], ""
+        inner, final, apart, longest = self.inner.get, self.final.get, self.apart.get, self.longest
+        out: list[list[int]] = []
+        tokens: list[int] = []
+        starts: list[int] = []
+        before = ""
         for word in words:
-            shared, most = 0, min(len(states), len(word) - 1)
+            size = len(word)
+            if (token := final(word)) is not None:
+                out.append([token])
+                continue
+            shared, most = 0, min(len(tokens), size - 1)
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del states[shared:]
-            for end in range(shared + 1, len(word)):
-                states.append(self.last_token(word, end, states, self.inner, self.longest))
-            token, start = self.last_token(word, len(word), states, self.final, self.longest_final)
+            del tokens[shared:], starts[shared:]
+            before = word
+            for end in range(shared + 1, size + 1):
+                seen = inner if end < size else final
+                for start in range(end - longest if end > longest else 0, end):
+                    token = seen(word[start:end])
+                    if token is not None:
+                        if not start:
+                            break
+                        left = tokens[start - 1]
+                        known = apart(left << 20 | token)
+                        if known or known is None and self.stays_apart(left, token):
+                            break
+                else:
+                    raise ValueError(f"no token ends {word[:end]!r}")
+                tokens.append(token)
+                starts.append(start)
+            del tokens[size - 1 :], starts[size - 1 :]  # the word's end has no children
             ids = [token]
             while start:
-                token, start = states[start - 1]
-                ids.append(token)
-            out.append(ids[::-1])
-            before = word
+                ids.append(tokens[start - 1])
+                start = starts[start - 1]
+            ids.reverse()
+            out.append(ids)
         return out
 
     def pieces(self, chunk: str) -> list[str | int]:
@@ -167,10 +175,11 @@ class WordEncoder:
 
     def encode_chunks(self, found: list[str]) -> list[list[int]]:
         """Ids of each chunk of text between blanks; chunks may repeat."""
-        split = [self.pieces(c) for c in found]
-        words = sorted({p for pieces in split for p in pieces if isinstance(p, str)})
+        split = list(map(self.pieces, found))
+        words = sorted(set(chain.from_iterable(split)).difference(self.special.values()))
         known = dict(zip(words, self.encode_sorted(words)))
-        return [known[p[0]] if len(p) == 1 and isinstance(p[0], str) else [i for x in p for i in (known[x] if isinstance(x, str) else [x])] for p in split]
+        known.update((i, [i]) for i in self.special.values())
+        return [known[p[0]] if len(p) == 1 else list(chain.from_iterable(map(known.__getitem__, p))) for p in split]
 
 
 class ChunkIds:
@@ -180,7 +189,7 @@ class ChunkIds:
     when it holds more than ``most`` chunks, so memory stays bounded.
     """
 
-    def __init__(self, encoder: WordEncoder, most: int = 400_000):
+    def __init__(self, encoder: WordEncoder, most: int = 1_000_000):
         self.encoder, self.most = encoder, most
         self.clear()
 
@@ -196,7 +205,7 @@ class ChunkIds:
         if new:
             ids = self.encoder.encode_chunks(new)
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), self.flat.dtype, int(sizes.sum()))
+            flat = np.fromiter(chain.from_iterable(ids), self.flat.dtype, int(sizes.sum()))
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
             self.flat = np.concatenate([self.flat, flat])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
