@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Words are runs of anything but these blanks.
 BLANKS = "\x20\x09-\x0d"
@@ -38,6 +39,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose ids are in ``kept``, once each, columns unchanged.
+
+    Spark broadcasts the ids only where their size allows. Only ids that occur
+    in several rows pay for removing repeats."""
+    ids = stored(kept.groupBy("doc_id").agg(F.count("*").alias("times")), "kept")
+    once = docs.join(ids.where("times = 1").select("doc_id"), "doc_id", "left_semi")
+    return once.unionByName(docs.join(ids.where("times > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text, at least one row."""
     for batch in batches:
