@@ -49,7 +49,7 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return once.unionByName(docs.join(ids.where("times > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text, at least one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()

@@ -99,7 +99,7 @@ def signatures(hashes: np.ndarray, first: np.ndarray, rows: np.ndarray, percent:
 
 
 def hashed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in text_slices(batches, most=4 << 20):
+    for batch in text_slices(batches, most=1_000_000):
         hashes, first = shingle_sets(Words(pa.array(texts(batch), pa.large_string()), lower=True), size)
         yield batch, hashes, first, set_names(hashes, first)
 

@@ -33,7 +33,7 @@ def sliding_least(x: np.ndarray, size: int) -> np.ndarray:
 
 def packed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Neighbouring windows with one minimiser, as one text."""
-    for batch in text_slices(batches, most=2 << 20):
+    for batch in text_slices(batches, most=1_000_000):
         words = Words(pa.array(texts(batch), pa.large_string()))
         if len(words.doc) < WINDOW:
             continue
@@ -58,7 +58,7 @@ def repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     current, seen = None, np.empty(0, np.uint64)
     owner = np.empty(0, np.int64)
     for whole in batches:
-        for batch in text_slices(iter([whole]), "words", 4 << 20):
+        for batch in text_slices(iter([whole]), "words", 2_000_000):
             words = Words(batch.column("words"))
             hashes = window_hashes(words.hashes(), WINDOW)
             at = np.flatnonzero(words.doc[: len(hashes)] == words.doc[WINDOW - 1 :])
