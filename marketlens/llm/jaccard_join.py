@@ -21,8 +21,6 @@ from marketlens.llm.words import Words, mixed, window_hashes
 
 #: Upper size of a band over its lower one; similar sets lie in one band or two neighbours.
 WIDTH = 1.6
-#: Rounds that compare sets with one partner each before all others are compared.
-ROUNDS = 1
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -153,7 +151,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     same = Window.partitionBy("key")
     signed = rows.mapInArrow(sign, "key long, name long, spare int")
     shared = signed.select("*", F.min("name").over(same).alias("low"), F.max("name").over(same).alias("high")).where("low < high")
-    shared = stored(shared.groupBy("key", "name").agg(F.min("spare").alias("spare")), "shared")
+    shared = stored(shared.groupBy("key", "name").agg(F.min("spare").alias("spare"), F.min("low").alias("low")), "shared")
     # One document stands for each set that shares a key with another.
     needed = shared.select("name").distinct()
     chosen = named.where("n_shingles > 0").join(needed, "name", "left_semi").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
@@ -165,28 +163,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         fits = F.expr(f"least(length(x), length(y)) * 100 >= greatest(length(x), length(y)) * {percent}")
         return pairs.join(x, "a").join(y, "b").where(fits).select("a", "b", "x", "y").mapInArrow(overlaps(percent), "a long, b long")
 
-    roots, links = None, None
-    for step in range(ROUNDS + 1):
-        left = shared.withColumn("root", F.col("name"))
-        if roots is not None:
-            left = shared.join(roots.withColumnRenamed("id", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
-        left = left.select("*", F.min("root").over(same).alias("low"), F.max("root").over(same).alias("high")).where("low < high")
-        pairs = first_partners(left) if step < ROUNDS else candidates(left)
-        found = stored(verified(pairs), "similar")
-        links = found if links is None else links.unionByName(found)
-        roots = stored(components(links), "roots")
+    # Large groups of near copies come together first, so that only sets of
+    # different groups are left to compare.
+    links = stored(verified(first_partners(shared)), "similar")
+    roots = stored(components(links), "roots")
+    left = shared.drop("low").join(roots.withColumnRenamed("id", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    left = left.select("*", F.min("root").over(same).alias("low"), F.max("root").over(same).alias("high")).where("low < high").drop("low", "high")
+    more = stored(verified(candidates(stored(left, "left"))), "similar")
+    roots = stored(components(links.unionByName(more)), "roots")
     group = named.where("n_shingles > 0").join(roots.withColumnRenamed("id", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
     least = group.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     full = group.select("doc_id", "n_shingles", "root").join(least, "root").select("doc_id", "n_shingles", "component_id")
     return full.unionByName(named.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def first_partners(left: DataFrame) -> DataFrame:
-    """For each set, the one from another group that leads most of its keys:
-    large groups of near copies come together without comparing all pairs."""
-    lead = F.min(F.struct("root", "name")).over(Window.partitionBy("key"))
-    met = left.select(F.col("name").alias("a"), "root", lead.alias("lead")).where("root <> lead.root")
-    met = met.groupBy("a", F.col("lead.name").alias("b")).agg(F.count("*").alias("n"))
+def first_partners(shared: DataFrame) -> DataFrame:
+    """For each set, the one that leads most of its keys."""
+    met = shared.where("name <> low").groupBy(F.col("name").alias("a"), F.col("low").alias("b")).agg(F.count("*").alias("n"))
     return met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
 
 
