@@ -152,12 +152,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     signed = rows.mapInArrow(sign, "key long, name long, spare int")
     shared = signed.select("*", F.min("name").over(same).alias("low"), F.max("name").over(same).alias("high")).where("low < high")
     shared = stored(shared.groupBy("key", "name").agg(F.min("spare").alias("spare"), F.min("low").alias("low")), "shared")
-    # One document stands for each set that shares a key with another.
-    needed = shared.select("name").distinct()
-    chosen = named.where("n_shingles > 0").join(needed, "name", "left_semi").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(rows.join(chosen.select("doc_id"), "doc_id", "left_semi").mapInArrow(members, "name long, members binary").dropDuplicates(["name"]), "members")
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """One document stands for each set; only those in pairs are read again."""
+        pairs = stored(pairs, "pairs")
+        needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "name")
+        chosen = named.where("n_shingles > 0").join(needed, "name", "left_semi").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
+        chosen = stored(chosen.select("doc_id"), "chosen")
+        sets = stored(rows.join(chosen, "doc_id", "left_semi").mapInArrow(members, "name long, members binary"), "members")
         x = sets.select(F.col("name").alias("a"), F.col("members").alias("x"))
         y = sets.select(F.col("name").alias("b"), F.col("members").alias("y"))
         fits = F.expr(f"least(length(x), length(y)) * 100 >= greatest(length(x), length(y)) * {percent}")
@@ -178,8 +180,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
 
 def first_partners(shared: DataFrame) -> DataFrame:
-    """For each set, the one that leads most of its keys."""
-    met = shared.where("name <> low").groupBy(F.col("name").alias("a"), F.col("low").alias("b")).agg(F.count("*").alias("n"))
+    """For each set, the one that leads most of its keys, if it leads as many as
+    similar sets share. Pairs that this leaves out are compared later."""
+    met = shared.where("name <> low").groupBy(F.col("name").alias("a"), F.col("low").alias("b")).agg(F.count("*").alias("n"), F.min("spare").alias("spare")).where("n > spare")
     return met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
 
 
