@@ -50,7 +50,12 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None
 def write_table(df: DataFrame, path: str, mode: str) -> None:
     """Write ``df`` as Parquet; ``mode`` is ``append`` or ``overwrite``.
 
-    Output files become visible only when the write job commits, so a failed
-    or stopped write leaves the earlier table in place.
+    An overwrite first writes all rows to a new folder beside the table, so a
+    failure while they are computed leaves the earlier table in place. If the
+    copy that follows is stopped, the new rows are still whole in that folder.
     """
+    if mode == "overwrite":
+        staged = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(staged)
+        df = df.sparkSession.read.schema(df.schema).parquet(staged)
     df.write.mode(mode).parquet(path)
