@@ -113,10 +113,9 @@ def incremental_payment_load(spark: SparkSession, folder: str, store_dir: str |
     t = SourceTables(spark, folder)
     spec = s.RAW["payments"]
     path = store.layer_path(store_dir, "raw", spec.name)
-    stored = store.read_stored(spark, path)
-    if stored is None:
-        _load_table(spark, t.payments(), spec, store_dir)
-        stored = spark.read.parquet(path)
+    # Adds only missing keys, so a first copy that was stopped is completed.
+    _load_table(spark, t.payments(), spec, store_dir)
+    stored = spark.read.parquet(path)
     batch = with_arrival_order(t.staged_payments())
     fresh = ingest.new_payment_rows(batch, stored)
     store.write_table(ingest.rejected_payment_rows(batch), store.layer_path(store_dir, "raw_rejects", "payments_staged"), "overwrite")

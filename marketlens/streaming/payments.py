@@ -45,12 +45,11 @@ def start_payment_ingest(
 
 
 def initial_payments(spark: SparkSession, payments: DataFrame, store_dir: str) -> None:
-    """Store ``payments`` as the raw payments when none are stored yet."""
+    """Store those of ``payments`` whose keys the raw payments lack."""
     spec = s.RAW["payments"]
     path = store.layer_path(store_dir, "raw", spec.name)
-    if store.read_stored(spark, path) is None:
-        accepted, _ = loading.prepare_raw(payments, spec)
-        store.write_table(accepted, path, "append")
+    accepted, _ = loading.prepare_raw(payments, spec)
+    store.write_table(loading.new_rows(accepted, store.read_stored(spark, path), spec), path, "append")
 
 
 def streaming_payment_ingest(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
