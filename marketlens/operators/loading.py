@@ -8,10 +8,10 @@ stored is never rewritten, so loading the same batch twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import clean
+from marketlens.operators import clean, store
 from marketlens.operators.ingest import append_new_keys
 from marketlens.sources.schemas import TableSpec
 from marketlens.sources.staged import name_translation_columns, reject_reason, safe_cast
@@ -75,8 +75,22 @@ def new_rows(accepted: DataFrame, stored: DataFrame | None, spec: TableSpec) ->
         return accepted
     if spec.key:
         return append_new_keys(accepted, stored, list(spec.key))
+    return unseen_rows(accepted, stored, spec.column_names)
+
+
+def unseen_rows(batch: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``batch`` that equal no stored row, NULL matching NULL."""
     cond = None
-    for c in spec.column_names:
-        term = accepted[c].eqNullSafe(stored[c])
+    for c in columns:
+        term = batch[c].eqNullSafe(stored[c])
         cond = term if cond is None else cond & term
-    return accepted.join(stored, cond, "left_anti")
+    return batch.join(stored, cond, "left_anti")
+
+
+def set_aside(spark: SparkSession, rejected: DataFrame, store_dir: str, table: str) -> None:
+    """Add rejected rows to those of earlier loads. Rows that are already set
+    aside are not added again, so a load can be repeated."""
+    path = store.table_path(spark, store_dir, "raw_rejects", table)
+    earlier = store.read_stored(spark, path, rejected.schema)
+    fresh = rejected if earlier is None else unseen_rows(rejected, earlier, rejected.columns)
+    fresh.write.mode("append").parquet(path)

@@ -1,7 +1,8 @@
 """Where the warehouse keeps its tables, and reading and writing them.
 
 Stored tables live under a store folder: ``raw/<table>``, ``raw_rejects/
-<table>`` (rows a load set aside, with the reason) and ``clean/<table>``.
+<table>`` (rows a load set aside, with the reason) and ``clean/<table>``; a
+replaced table lies in a new folder beside these, so read it by ``read_table``.
 When no store is named, a job takes a new folder under the cluster-shared
 folder the session names in ``spark.checkpoint.dir``; nothing is ever written
 to a machine-local folder, and no job deletes a folder it did not create.
@@ -13,8 +14,11 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Which folder holds a replaced table, by rising version.
+VERSIONS = "version long, layer string, tbl string, folder string"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,10 +34,6 @@ def new_store(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/marketlens/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def layer_path(store: str, layer: str, table: str) -> str:
-    return f"{store.rstrip('/')}/{layer}/{table}"
-
-
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing is stored yet."""
     try:
@@ -47,15 +47,36 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None
         raise
 
 
-def write_table(df: DataFrame, path: str, mode: str) -> None:
-    """Write ``df`` as Parquet; ``mode`` is ``append`` or ``overwrite``.
+def replace_tables(spark: SparkSession, store: str, tables: dict[tuple[str, str], DataFrame]) -> None:
+    """Replace the stored tables named (layer, table), all at one moment.
 
-    An overwrite first writes all rows to a new folder beside the table, so a
-    failure while they are computed leaves the earlier table in place. If the
-    copy that follows is stopped, the new rows are still whole in that folder.
+    The rows go to new folders. Then one file, which names these folders, is
+    added to the store's ``versions``. Until that file is there, readers find
+    the earlier tables, so a failed or stopped replacement changes nothing.
+    Earlier folders stay, as readers may still use them.
     """
-    if mode == "overwrite":
-        staged = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(staged)
-        df = df.sparkSession.read.schema(df.schema).parquet(staged)
-    df.write.mode(mode).parquet(path)
+    folders = []
+    for (layer, table), df in tables.items():
+        folder = f"{layer}/{table}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{store.rstrip('/')}/{folder}")
+        folders.append((layer, table, folder))
+    log = f"{store.rstrip('/')}/versions"
+    earlier = read_stored(spark, log, VERSIONS)
+    last = earlier.agg(F.max("version")).first()[0] if earlier is not None else None
+    rows = [((last or 0) + 1, *f) for f in folders]
+    spark.createDataFrame(rows, VERSIONS).coalesce(1).write.mode("append").parquet(log)
+
+
+def table_path(spark: SparkSession, store: str, layer: str, table: str) -> str:
+    """The folder that now holds a table's rows."""
+    log = read_stored(spark, f"{store.rstrip('/')}/versions", VERSIONS)
+    if log is not None:
+        chosen = log.where((F.col("layer") == layer) & (F.col("tbl") == table)).agg(F.max_by("folder", "version")).first()[0]
+        if chosen:
+            return f"{store.rstrip('/')}/{chosen}"
+    return f"{store.rstrip('/')}/{layer}/{table}"
+
+
+def read_table(spark: SparkSession, store: str, layer: str, table: str) -> DataFrame:
+    """The stored table; fails when nothing is stored."""
+    return spark.read.parquet(table_path(spark, store, layer, table))

@@ -24,17 +24,19 @@ CLEAN_TABLES = ("orders", "order_items", "payments", "reviews", "customers", "se
 
 def _load_table(spark: SparkSession, staged: DataFrame, spec: s.TableSpec, store_dir: str, mode: str = "append") -> None:
     accepted, rejected = loading.prepare_raw(staged, spec)
-    path = store.layer_path(store_dir, "raw", spec.name)
-    existing = store.read_stored(spark, path) if mode == "append" else None
-    store.write_table(loading.new_rows(accepted, existing, spec), path, mode)
-    store.write_table(rejected, store.layer_path(store_dir, "raw_rejects", spec.name), "overwrite")
+    if mode == "overwrite":
+        store.replace_tables(spark, store_dir, {("raw", spec.name): accepted, ("raw_rejects", spec.name): rejected})
+        return
+    path = store.table_path(spark, store_dir, "raw", spec.name)
+    loading.new_rows(accepted, store.read_stored(spark, path), spec).write.mode("append").parquet(path)
+    loading.set_aside(spark, rejected, store_dir, spec.name)
 
 
 def raw_counts(spark: SparkSession, store_dir: str, tables=s.RAW_TABLES) -> DataFrame:
     """One ``(tbl, rows)`` row per stored raw table."""
     return k.union_all(
         [
-            spark.read.parquet(store.layer_path(store_dir, "raw", spec.name))
+            store.read_table(spark, store_dir, "raw", spec.name)
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(spec.name).alias("tbl"), "rows")
             for spec in tables
@@ -101,7 +103,7 @@ def reload_reviews_only(spark: SparkSession, folder: str, store_dir: str | None
     store_dir = store_dir or store.new_store(spark, "reviews")
     spec = s.RAW["reviews"]
     _load_table(spark, SourceTables(spark, folder).reviews(), spec, store_dir, mode="overwrite")
-    return spark.read.parquet(store.layer_path(store_dir, "raw", spec.name))
+    return store.read_table(spark, store_dir, "raw", spec.name)
 
 
 def incremental_payment_load(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
@@ -112,14 +114,14 @@ def incremental_payment_load(spark: SparkSession, folder: str, store_dir: str |
     store_dir = store_dir or store.new_store(spark, "payments")
     t = SourceTables(spark, folder)
     spec = s.RAW["payments"]
-    path = store.layer_path(store_dir, "raw", spec.name)
     # Adds only missing keys, so a first copy that was stopped is completed.
     _load_table(spark, t.payments(), spec, store_dir)
+    path = store.table_path(spark, store_dir, "raw", spec.name)
     stored = spark.read.parquet(path)
     batch = with_arrival_order(t.staged_payments())
     fresh = ingest.new_payment_rows(batch, stored)
-    store.write_table(ingest.rejected_payment_rows(batch), store.layer_path(store_dir, "raw_rejects", "payments_staged"), "overwrite")
-    store.write_table(fresh, path, "append")
+    loading.set_aside(spark, ingest.rejected_payment_rows(batch), store_dir, "payments_staged")
+    fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -171,9 +173,10 @@ def clean_layer_report(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def rebuild_clean(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Validate, then overwrite, the eight clean tables from the raw layer."""
+    """Validate the eight clean tables built from the raw layer, then replace
+    them together."""
     def raw(name: str) -> DataFrame:
-        return spark.read.parquet(store.layer_path(store_dir, "raw", name))
+        return store.read_table(spark, store_dir, "raw", name)
 
     frames = clean_frames(raw)
     failed = [r for r in clean_layer_report(frames).collect() if r["failures"]]
@@ -181,11 +184,10 @@ def rebuild_clean(spark: SparkSession, store_dir: str) -> DataFrame:
         raise ConstraintViolation(
             "clean layer not written; failed checks: " + ", ".join(f"{r['tbl']}.{r['check']}={r['failures']}" for r in failed)
         )
-    for name in CLEAN_TABLES:
-        store.write_table(frames[name], store.layer_path(store_dir, "clean", name), "overwrite")
+    store.replace_tables(spark, store_dir, {("clean", name): frames[name] for name in CLEAN_TABLES})
     return k.union_all(
         [
-            spark.read.parquet(store.layer_path(store_dir, "clean", n)).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("tbl"), "rows")
+            store.read_table(spark, store_dir, "clean", n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("tbl"), "rows")
             for n in CLEAN_TABLES
         ]
     )
@@ -240,7 +242,7 @@ def _source_layer(t: SourceTables) -> dict[str, DataFrame]:
 
 
 def _stored_layer(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
-    return {n: spark.read.parquet(store.layer_path(store_dir, "clean", n)) for n in CLEAN_TABLES}
+    return {n: store.read_table(spark, store_dir, "clean", n) for n in CLEAN_TABLES}
 
 
 def publish_quality(spark: SparkSession, layer: dict[str, DataFrame]) -> list[str]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from marketlens.functions.numeric import parse_decimal_comma, parse_int
 from marketlens.functions.text import trimmed_width
@@ -22,14 +22,22 @@ PAYMENT_WIDTHS = {"order_id": 50, "payment_type": 30}
 
 
 def read_staged_csv(spark: SparkSession, path: str, columns: tuple[str, ...], multiline: bool = False) -> DataFrame:
-    """Read a staged CSV file as text with the declared column names.
+    """Read staged CSV files as text, each column found by its header name
+    (ignoring case and surrounding blanks), in the declared order.
 
-    The schema is given (never inferred), so every value stays text.  Only
+    A missing column fails by name, and so does a file whose header differs
+    from the others'.  Values are never inferred, so all stay text.  Only
     files with line breaks inside quoted values need ``multiline``, which
     stops Spark from splitting a file across tasks.
     """
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return spark.read.schema(schema).csv(path, header=True, escape='"', multiLine=multiline)
+    header = spark.read.csv(path, header=True, escape='"', multiLine=multiline).columns
+    given = {name.strip().lower(): i for i, name in enumerate(header)}
+    missing = [c for c in columns if c.lower() not in given]
+    if missing:
+        raise ValueError(f"{path}: no column {', '.join(missing)} in the header {header}")
+    schema = StructType([StructField(name, StringType(), True) for name in header])
+    text = spark.read.schema(schema).csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    return text.select(*[F.col(f"`{header[given[c.lower()]]}`").alias(c) for c in columns])
 
 
 def whole_seconds(ts):
@@ -45,14 +53,16 @@ def whole_seconds(ts):
 
 def safe_cast(col, data_type):
     """Convert one text column to ``data_type``; a value that does not
-    convert becomes NULL, empty or blank text is NULL, and timestamps are
-    rounded to whole seconds, as the raw tables hold them."""
+    convert becomes NULL, empty or blank text is NULL, decimals may have a comma, and
+    timestamps are rounded to whole seconds, as the raw tables hold them."""
     c = F.when(F.trim(col) != "", col)
     type_name = data_type.simpleString()
     if type_name == "string":
         return c
     if type_name == "timestamp_ntz":
         return whole_seconds(F.trim(c).try_cast("timestamp_ntz"))
+    if isinstance(data_type, DecimalType):
+        return parse_decimal_comma(F.trim(c), data_type.precision, data_type.scale)
     return F.trim(c).try_cast(data_type)
 
 

@@ -65,12 +65,11 @@ def late_rate_stream(orders: DataFrame) -> DataFrame:
 
 def start_monthly_late_rate(spark, orders_location, schema, store_dir, available_now=True, processing_time=None, max_files_per_trigger=None):
     """Start the monthly late-rate stream; after each micro-batch the whole
-    (small, one row per month) result replaces ``<store_dir>/streams/
-    monthly_late_rate``."""
-    result = f"{store_dir.rstrip('/')}/streams/monthly_late_rate"
+    (small, one row per month) result replaces the stored table
+    ``monthly_late_rate``, which can be read at any time."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write_table(batch, result, "overwrite")
+        store.replace_tables(spark, store_dir, {("streams", "monthly_late_rate"): batch})
 
     orders = stream_files(spark, orders_location, schema, max_files_per_trigger)
     writer = (
@@ -83,7 +82,7 @@ def start_monthly_late_rate(spark, orders_location, schema, store_dir, available
 
 
 def monthly_late_rate_result(spark: SparkSession, store_dir: str) -> DataFrame:
-    counts = spark.read.parquet(f"{store_dir.rstrip('/')}/streams/monthly_late_rate")
+    counts = store.read_table(spark, store_dir, "streams", "monthly_late_rate")
     return counts.withColumn("late_rate_pct", ratio_half_up("late_orders", "delivered_orders", 2, 6, factor=100))
 
 

@@ -1,7 +1,7 @@
 """Continuous ingestion of staged payment files into the raw payments.
 
 Every micro-batch is parsed and conformed like the batch load, rows that
-cannot be stored are set aside per batch, and rows with a key not yet stored
+cannot be stored are set aside once, and rows with a key not yet stored
 are appended.  Because a stored key is never written again, replaying a
 micro-batch after a failure appends nothing twice; a key repeated across
 files keeps its first arrival, since files are processed in arrival order.
@@ -29,13 +29,12 @@ def start_payment_ingest(
 ):
     """Start the ingestion stream of staged payment files into
     ``<store_dir>/raw/payments``; the raw table must already exist."""
-    raw_path = store.layer_path(store_dir, "raw", "payments")
-    rejects_path = store.layer_path(store_dir, "raw_rejects", "payments_staged")
+    raw_path = store.table_path(spark, store_dir, "raw", "payments")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         stored = spark.read.parquet(raw_path)
-        store.write_table(ingest.rejected_payment_rows(batch), f"{rejects_path}/batch_id={batch_id}", "overwrite")
-        store.write_table(ingest.new_payment_rows(batch, stored), raw_path, "append")
+        loading.set_aside(spark, ingest.rejected_payment_rows(batch), store_dir, "payments_staged")
+        ingest.new_payment_rows(batch, stored).write.mode("append").parquet(raw_path)
 
     stream = with_arrival_order(stream_files(spark, staged_location, staged_schema, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(process).option(
@@ -47,9 +46,9 @@ def start_payment_ingest(
 def initial_payments(spark: SparkSession, payments: DataFrame, store_dir: str) -> None:
     """Store those of ``payments`` whose keys the raw payments lack."""
     spec = s.RAW["payments"]
-    path = store.layer_path(store_dir, "raw", spec.name)
+    path = store.table_path(spark, store_dir, "raw", spec.name)
     accepted, _ = loading.prepare_raw(payments, spec)
-    store.write_table(loading.new_rows(accepted, store.read_stored(spark, path), spec), path, "append")
+    loading.new_rows(accepted, store.read_stored(spark, path), spec).write.mode("append").parquet(path)
 
 
 def streaming_payment_ingest(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
@@ -61,4 +60,4 @@ def streaming_payment_ingest(spark: SparkSession, folder: str, store_dir: str |
     initial_payments(spark, t.payments(), store_dir)
     query = start_payment_ingest(spark, table_glob(folder, "payments_staged"), t.staged_payments().schema, store_dir)
     run_until_caught_up(query)
-    return spark.read.parquet(store.layer_path(store_dir, "raw", "payments"))
+    return store.read_table(spark, store_dir, "raw", "payments")

@@ -4,9 +4,11 @@ with the declared columns gives exactly the Parquet rows."""
 from __future__ import annotations
 
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.staged import name_translation_columns, read_staged_csv, safe_cast_columns
@@ -87,3 +89,16 @@ def test_positional_names_and_header_rows(spark):
     assert named.columns == ["name", "english"]
     assert rename_positional_columns(named, ["x", "y"]).columns == ["name", "english"]
     assert [tuple(r) for r in drop_header_rows(named, ["name", "english"]).collect()] == [("a", "b"), (None, "english")]
+
+
+def test_columns_are_found_by_header_name(spark, tmp_path):
+    # Made-up rows: two columns swapped and a decimal comma.
+    (tmp_path / "a.csv").write_text('price, Seller_id ,product_id\n"12,50",s1,p1\n')
+    text = read_staged_csv(spark, str(tmp_path), ("product_id", "seller_id", "price"))
+    schema = StructType([StructField("product_id", StringType()), StructField("seller_id", StringType()), StructField("price", DecimalType(12, 2))])
+    assert rows(safe_cast_columns(text, schema)) == [("p1", "s1", Decimal("12.50"))]
+    with pytest.raises(ValueError, match="freight_value"):
+        read_staged_csv(spark, str(tmp_path), ("product_id", "freight_value"))
+    (tmp_path / "b.csv").write_text("price,product_id, Seller_id \n1,p2,s2\n")
+    with pytest.raises(Exception, match="header"):
+        read_staged_csv(spark, str(tmp_path), ("product_id", "seller_id", "price")).collect()

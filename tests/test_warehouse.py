@@ -34,9 +34,9 @@ def test_raw_load_twice_adds_nothing(spark, data_dir, store_dir):
     }
     assert first["orders"] == spark.read.parquet(f"{folder}/shop_orders.parquet").select("order_id").distinct().count()
     assert first["product_category_name_translation"] == 71
-    reviews = spark.read.parquet(store.layer_path(store_dir, "raw", "reviews"))
+    reviews = store.read_table(spark, store_dir, "raw", "reviews")
     assert reviews.count() == reviews.select("review_id").distinct().count()
-    rejects = spark.read.parquet(store.layer_path(store_dir, "raw_rejects", "reviews"))
+    rejects = store.read_table(spark, store_dir, "raw_rejects", "reviews")
     assert rejects.filter(F.col("reject_reason") == "width:review_comment_title").count() >= 1
 
 
@@ -45,7 +45,7 @@ def test_reviews_reload_matches_clean_reviews(spark, data_dir, store_dir):
     a = rows(warehouse.reload_reviews_only(spark, folder, store_dir))
     b = rows(warehouse.reload_reviews_only(spark, folder, store_dir))
     assert a == b == rows(clean.clean_reviews(spark, folder))
-    assert not os.path.exists(store.layer_path(store_dir, "raw", "orders"))
+    assert store.read_stored(spark, store.table_path(spark, store_dir, "raw", "orders")) is None
 
 
 def test_incremental_payment_load_is_repeatable(spark, data_dir, store_dir):
@@ -53,7 +53,7 @@ def test_incremental_payment_load_is_repeatable(spark, data_dir, store_dir):
     first = rows(warehouse.incremental_payment_load(spark, folder, store_dir))
     again = rows(warehouse.incremental_payment_load(spark, folder, store_dir))
     assert first == again
-    stored = spark.read.parquet(store.layer_path(store_dir, "raw", "payments"))
+    stored = store.read_table(spark, store_dir, "raw", "payments")
     assert stored.count() == stored.select("order_id", "payment_sequential").distinct().count()
     from marketlens.plans import ingest
 
@@ -65,16 +65,16 @@ def test_rebuild_refuses_broken_data_without_writing(spark, data_dir, store_dir)
     # the irregular tables hold geolocation rows with NULL city or state, a NULL part of a clean key
     with pytest.raises(ConstraintViolation, match="geolocation"):
         warehouse.rebuild_clean_layer(spark, f"{data_dir}/odd", store_dir)
-    assert not os.path.exists(store.layer_path(store_dir, "clean", "orders"))
+    assert store.read_stored(spark, store.table_path(spark, store_dir, "clean", "orders")) is None
 
 
 def test_full_refresh_is_idempotent_and_matches_queries(spark, data_dir, store_dir):
     folder = f"{data_dir}/sf0.01"
     first = rows(warehouse.full_refresh_run(spark, folder, store_dir))
-    clean_orders = rows(spark.read.parquet(store.layer_path(store_dir, "clean", "orders")))
+    clean_orders = rows(store.read_table(spark, store_dir, "clean", "orders"))
     second = rows(warehouse.full_refresh_run(spark, folder, store_dir))
     assert first == second == rows(bi.kpi_summary(spark, folder))
-    assert clean_orders == rows(spark.read.parquet(store.layer_path(store_dir, "clean", "orders")))
+    assert clean_orders == rows(store.read_table(spark, store_dir, "clean", "orders"))
     assert rows(spark.table("v_daily_sales")) == rows(bi.daily_sales(spark, folder))
     assert rows(spark.table("invalid_orders_time_logic")) == rows(quality.time_violations(spark, folder))
 
