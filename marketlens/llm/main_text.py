@@ -7,12 +7,12 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import read_table, text_slices, texts
+from marketlens.llm.common import read_table, stored, text_slices, texts
+from marketlens.llm.words import Words, mixed, window_hashes
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 ASIDE = frozenset(["nav", "header", "footer", "aside", "form", "button", "select", "iframe", "svg"])
@@ -20,8 +20,8 @@ ASIDE = frozenset(["nav", "header", "footer", "aside", "form", "button", "select
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(ad|ads|advert|adverts|advertisement|banner|comment|comments|cookie|cookies|footer|menu|nav|navigation|newsletter|notice|promo|related|share|sidebar|sponsored)\b", re.I)
 INLINE = frozenset("a abbr b bdi bdo br cite code em font i img kbd mark q s samp small span strong sub sup time u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words that pages of a host must share in a row, and pages compared at once.
-REPEAT, PAGES = 8, 1000
+#: Words that pages of a host must share in a row.
+REPEAT = 8
 
 
 def blocks(page: str) -> list[tuple[bool, str]]:
@@ -57,66 +57,68 @@ def blocks(page: str) -> list[tuple[bool, str]]:
     return out
 
 
-def repeated(pages: list[list[str]]) -> list[np.ndarray]:
-    """Which words of each page lie in runs that another page has too.
-
-    The suffixes of all pages' words, one after another, are sorted by
-    doubling the compared length; runs shared by pages are then neighbours."""
-    sizes = [len(p) + 1 for p in pages]
-    _, rank = np.unique(np.array([w for i, p in enumerate(pages) for w in (*p, f"\0{i}")], object).astype(str), return_inverse=True)
-    page, width = np.repeat(np.arange(len(pages)), sizes), 1
-    while width < REPEAT:
-        after = np.append(rank[width:], np.full(min(width, len(rank)), -1))[: len(rank)]
-        _, rank = np.unique(rank.astype(np.int64) * (len(rank) + 1) + after + 1, return_inverse=True)
-        width *= 2
-    low, high = np.full(len(rank), len(pages)), np.full(len(rank), -1)
-    np.minimum.at(low, rank, page)
-    np.maximum.at(high, rank, page)
-    starts = np.flatnonzero(low[rank] < high[rank])
-    covered = np.zeros(len(rank) + REPEAT, bool)
-    for i in range(REPEAT):
-        covered[starts + i] = True
-    ends = np.cumsum(sizes)
-    return [covered[b - n : b - 1] for b, n in zip(ends, sizes)]
-
-
-def host_texts(group: pd.DataFrame) -> pd.DataFrame:
-    """Text of each page. Articles stay whole; of the rest, what other pages
-    of the host repeat goes."""
-    loose = [[w for own, b in zip(i, t) if not own for w in b.split(" ")] for i, t in zip(group["inside"], group["blocks"])]
-    out = []
-    for inside, found, covered in zip(group["inside"], group["blocks"], repeated(loose)):
-        kept, at = [], 0
-        for own, block in zip(inside, found):
-            if not own:
-                words = block.split(" ")
-                block = " ".join(w for w, gone in zip(words, covered[at : at + len(words)]) if not gone)
-                at += len(words)
-            kept += [block] if block else []
-        out.append("\n\n".join(kept))
-    return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": out})
+def loose_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run of ``REPEAT`` words outside the articles: its hash within the
+    host, its page and where it starts."""
+    for batch in text_slices(batches, "loose", 4_000_000):
+        words = Words(pa.array(texts(batch, "loose"), pa.large_string()))
+        runs = window_hashes(words.hashes(), REPEAT)
+        at = np.flatnonzero(words.doc[: len(runs)] == words.doc[REPEAT - 1 :]) if len(runs) else np.empty(0, np.int64)
+        rows = words.doc[at]
+        hosts = Words(pa.array([f"host:{h}" for h in texts(batch, "host")], pa.large_string()))
+        host = hosts.hashes(hosts.offsets[:-1], hosts.offsets[1:])
+        for i in range(0, len(at), 100_000):
+            part, row = at[i : i + 100_000], rows[i : i + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(mixed(runs[part] + host[row]).view(np.int64)), batch.column("page").take(pa.array(row)), pa.array(part - words.first[row])], ["run", "page", "start"])
+
+
+def without_runs(inside: list[bool], found: list[str], starts: list[int] | None) -> str:
+    """The blocks, joined, without the runs that start at these loose words."""
+    if not starts:
+        return "\n\n".join(found)
+    gone = {i for a in starts for i in range(a, a + REPEAT)}
+    kept, at = [], 0
+    for own, block in zip(inside, found):
+        if not own:
+            words = block.split(" ")
+            block = " ".join(w for i, w in enumerate(words, at) if i not in gone)
+            at += len(words)
+        kept += [block] if block else []
+    return "\n\n".join(kept)
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of each page: its blocks without
     menus, notices, adverts, forms, comments and the like, joined by an empty line.
 
-    Null and empty pages have an empty text; pages without a URL count as one
-    host. Pages of a large host are compared in groups of about ``PAGES``."""
+    Articles stay whole; of the rest, what other pages of the host repeat goes.
+    Equal runs of words of all pages of a host meet by their hash, so a host's
+    size makes no difference. Null and empty pages have an empty text; pages
+    without a URL count as one host."""
     kind = pages.schema["page_id"].dataType.simpleString()
     host = F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), "://([^/?#]*)", 1)
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), F.col("html").cast("string").alias("html"))
-    counts = rows.groupBy("host").agg(F.count("*").alias("n"))
+    rows = rows.withColumn("page", F.xxhash64("page_id", "url", "html"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             found = [blocks(t) for t in texts(batch, "html")]
             inside = pa.array([[own for own, _ in f] for f in found], pa.list_(pa.bool_()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "host")), inside, pa.array([[t for _, t in f] for f in found], pa.list_(pa.string()))], ["page_id", "url", "host", "inside", "blocks"])
-
-    split = rows.mapInArrow(run, f"page_id {kind}, url string, host string, inside array<boolean>, blocks array<string>").join(counts, "host")
-    part = F.pmod(F.xxhash64("page_id", "url"), F.ceil(F.col("n") / PAGES))
-    return split.withColumn("part", part).groupBy("host", "part").applyInPandas(host_texts, f"page_id {kind}, url string, text string")
+            loose = pa.array([" ".join(t for own, t in f if not own) for f in found], pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), inside, pa.array([[t for _, t in f] for f in found], pa.list_(pa.string())), loose], [*names, "inside", "blocks", "loose"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = map(without_runs, *(batch.column(c).to_pylist() for c in ("inside", "blocks", "starts")))
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
+
+    names = ["page_id", "url", "host", "page"]
+    split = stored(rows.mapInArrow(run, f"page_id {kind}, url string, host string, page long, inside array<boolean>, blocks array<string>, loose string"), "page-blocks")
+    runs = stored(split.where("loose != ''").select("host", "page", "loose").mapInArrow(loose_runs, "run long, page long, start long"), "page-runs")
+    # Each task sends one row for a run, however many pages have it.
+    shared = runs.groupBy("run").agg(F.min("page").alias("low"), F.max("page").alias("high")).where("low < high")
+    starts = runs.join(shared.select("run"), "run").groupBy("page").agg(F.collect_set("start").alias("starts"))
+    return split.drop("loose").join(starts, "page", "left").select("page_id", "url", "inside", "blocks", "starts").mapInArrow(finish, f"page_id {kind}, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

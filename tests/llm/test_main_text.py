@@ -13,3 +13,10 @@ def test_keeps_articles_and_what_only_one_page_has(spark):
     ]
     found = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {1: "A & B\n\none two three\n\nfour", 2: "A < B\n\nunique words", 3: "", 4: "", 5: "plain"}
+
+
+def test_finds_a_rare_notice_on_a_large_host(spark):
+    notice = "<p>our made up office is closed on the last friday of may"
+    rows = [(i, f"http://a.example/{i}", f"<article>text {i}</article>{notice if i in (7, 2900) else ''}") for i in range(3000)]
+    found = extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"text {i}" for i in range(3000)}
