@@ -20,15 +20,46 @@ ASIDE = frozenset(["nav", "header", "footer", "aside", "form", "button", "select
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(ad|ads|advert|adverts|advertisement|banner|comment|comments|cookie|cookies|footer|menu|nav|navigation|newsletter|notice|promo|related|share|sidebar|sponsored)\b", re.I)
 INLINE = frozenset("a abbr b bdi bdo br cite code em font i img kbd mark q s samp small span strong sub sup time u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Start tags that end an open p.
+ENDS_P = frozenset("address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+#: Elements that a start tag ends if they are open in the same list or table.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}} | dict.fromkeys(["tbody", "thead", "tfoot"], {"tbody", "thead", "tfoot"})
+CELLS = frozenset(["td", "th", "caption"])
+SCOPES = frozenset("ul ol menu dl table select button object svg math".split())
 #: Words that pages of a host must share in a row.
 REPEAT = 8
 
 
+def ended(tree: list[str], name: str, ends: bool) -> int:
+    """How many of the open elements stay open when this tag comes."""
+    if ends:
+        for i in range(len(tree) - 1, -1, -1):
+            if tree[i] == name:
+                return i
+            if name in INLINE and tree[i] not in INLINE:
+                break
+        return len(tree)
+    stay, part = len(tree), name in CELLS or name in ("tr", "tbody", "thead", "tfoot")
+    if name in ENDS_P:
+        for i in range(len(tree) - 1, -1, -1):
+            if tree[i] == "p":
+                stay = i
+            if tree[i] not in INLINE:
+                break
+    for i in range(stay - 1, -1, -1) if name in ENDS else ():
+        if tree[i] in ENDS[name]:
+            return i
+        if tree[i] == "table" or not part and (tree[i] in SCOPES or tree[i] in CELLS):
+            break
+    return stay
+
+
 def blocks(page: str) -> list[tuple[bool, str]]:
     """Blocks of text, each with whether it stands in an article."""
     out: list[tuple[bool, str]] = []
     parts: list[str] = []
-    skipped, depth, inside, at = "", 0, 0, 0
+    tree: list[str] = []  # open elements; those from ``skip`` on are left out
+    skip, inside, at = -1, 0, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -37,21 +68,28 @@ def blocks(page: str) -> list[tuple[bool, str]]:
             out.append((inside > 0, text))
 
     for m in TAG.finditer(page):
-        if not depth:
+        if skip < 0:
             parts.append(page[at : m.start()])
         at, name, ends = m.end(), (m[3] or "").lower(), bool(m[2])
-        if depth:
-            depth += (name == skipped) * (-1 if ends else 1)
-        elif name:
+        if not name:
+            continue
+        del tree[ended(tree, name, ends) :]
+        if len(tree) <= skip:
+            skip = -1
+        # Only drawings and formulas can close themselves.
+        opens = not ends and name not in VOID and not (m[4].endswith("/") and (name in ("svg", "math") or "svg" in tree or "math" in tree))
+        if skip < 0:
             if name not in INLINE:
                 close()
             elif name == "br":
                 parts.append(" ")
-            if not ends and name not in VOID and (name in ASIDE and not (name == "header" and inside) or NAMES.search(m[4])) and name not in ("html", "body", "article", "main"):
-                skipped, depth = name, 1
+            if opens and (name in ASIDE and not (name == "header" and inside) or NAMES.search(m[4])) and name not in ("html", "body", "article", "main"):
+                skip = len(tree)
             elif name in ("article", "main"):
                 inside = max(0, inside + (-1 if ends else 1))
-    if not depth:
+        if opens:
+            tree.append(name)
+    if skip < 0:
         parts.append(page[at:])
     close()
     return out

@@ -1,4 +1,4 @@
-from marketlens.llm.main_text import extract
+from marketlens.llm.main_text import blocks, extract
 
 
 def test_keeps_articles_and_what_only_one_page_has(spark):
@@ -20,3 +20,18 @@ def test_finds_a_rare_notice_on_a_large_host(spark):
     rows = [(i, f"http://a.example/{i}", f"<article>text {i}</article>{notice if i in (7, 2900) else ''}") for i in range(3000)]
     found = extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"text {i}" for i in range(3000)}
+
+
+def test_skipped_elements_end_where_html_ends_them():
+    def text(page):
+        return [t for _, t in blocks(page)]
+
+    assert text("<p class=notice>no <b>no</b><p>yes") == ["yes"]
+    assert text("<p class=notice>no<div>yes</div>") == ["yes"]
+    assert text("<div><p class=notice>no</div>yes") == ["yes"]
+    assert text("<ul><li class=share>no<ul><li>no</ul>no<li>yes</ul>yes") == ["yes", "yes"]
+    assert text("<ul><li class=share>no</ul><article>yes</article>") == ["yes"]
+    assert text("<table><tr><td class=ad><p>no<td>yes</table>") == ["yes"]
+    assert text("a<svg/>b<svg><path/><g>no</g></svg>c") == ["a", "b", "c"]
+    assert text("<div class=ad><div/>no</div>no</div>yes") == ["yes"]
+    assert text("<p>a <span class=ad>no <span>no</span></span>b") == ["a b"]
