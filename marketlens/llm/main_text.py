@@ -97,7 +97,7 @@ def blocks(page: str) -> list[tuple[bool, str]]:
 
 def loose_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each run of ``REPEAT`` words outside the articles: its hash within the
-    host, its page and where it starts."""
+    host, its page's hash and where it starts."""
     for batch in text_slices(batches, "loose", 4_000_000):
         words = Words(pa.array(texts(batch, "loose"), pa.large_string()))
         runs = window_hashes(words.hashes(), REPEAT)
@@ -129,14 +129,16 @@ def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of each page: its blocks without
     menus, notices, adverts, forms, comments and the like, joined by an empty line.
 
-    Articles stay whole; of the rest, what other pages of the host repeat goes.
+    Articles stay whole; of the rest, a run of words goes if pages of the host
+    repeat it that differ in what is left of them. Copies of a page count as
+    one, and a page of which nothing would be left doesn't count, so neither
+    loses its text to the other.
     Equal runs of words of all pages of a host meet by their hash, so a host's
     size makes no difference. Null and empty pages have an empty text; pages
     without a URL count as one host."""
     kind = pages.schema["page_id"].dataType.simpleString()
     host = F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), "://([^/?#]*)", 1)
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), F.col("html").cast("string").alias("html"))
-    rows = rows.withColumn("page", F.xxhash64("page_id", "url", "html"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
@@ -148,15 +150,23 @@ def extract(pages: DataFrame) -> DataFrame:
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = map(without_runs, *(batch.column(c).to_pylist() for c in ("inside", "blocks", "starts")))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("page"), pa.array(found, pa.string())], ["page_id", "url", "page", "text"])
 
-    names = ["page_id", "url", "host", "page"]
-    split = stored(rows.mapInArrow(run, f"page_id {kind}, url string, host string, page long, inside array<boolean>, blocks array<string>, loose string"), "page-blocks")
+    def finished(starts: DataFrame, how: str) -> DataFrame:
+        found = split.drop("loose").join(starts.groupBy("page").agg(F.collect_set("start").alias("starts")), "page", how)
+        return found.select("page_id", "url", "page", "inside", "blocks", "starts").mapInArrow(finish, f"page_id {kind}, url string, page long, text string")
+
+    def differing(rows: DataFrame, column: str) -> DataFrame:
+        """Runs with several values. Each task sends one row for a run, however many pages have it."""
+        return rows.groupBy("run").agg(F.min(column).alias("low"), F.max(column).alias("high")).where("low < high").select("run")
+
+    names = ["page_id", "url", "host"]
+    split = stored(rows.mapInArrow(run, f"page_id {kind}, url string, host string, inside array<boolean>, blocks array<string>, loose string").withColumn("page", F.xxhash64("host", "inside", "blocks")), "page-blocks")
     runs = stored(split.where("loose != ''").select("host", "page", "loose").mapInArrow(loose_runs, "run long, page long, start long"), "page-runs")
-    # Each task sends one row for a run, however many pages have it.
-    shared = runs.groupBy("run").agg(F.min("page").alias("low"), F.max("page").alias("high")).where("low < high")
-    starts = runs.join(shared.select("run"), "run").groupBy("page").agg(F.collect_set("start").alias("starts"))
-    return split.drop("loose").join(starts, "page", "left").select("page_id", "url", "inside", "blocks", "starts").mapInArrow(finish, f"page_id {kind}, url string, text string")
+    shared = stored(runs.join(differing(runs, "page"), "run"), "shared-runs")
+    left = finished(shared, "inner").where("text != ''").select("page", F.xxhash64("text").alias("left")).distinct()
+    repeated = differing(shared.join(left, "page"), "left")
+    return finished(shared.join(repeated, "run"), "left").drop("page")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

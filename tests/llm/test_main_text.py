@@ -35,3 +35,15 @@ def test_skipped_elements_end_where_html_ends_them():
     assert text("a<svg/>b<svg><path/><g>no</g></svg>c") == ["a", "b", "c"]
     assert text("<div class=ad><div/>no</div>no</div>yes") == ["yes"]
     assert text("<p>a <span class=ad>no <span>no</span></span>b") == ["a b"]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    """All texts are made up for the test."""
+    story = "once a small town had a long bridge over a slow river"
+    other = "the baker next door sells bread and cakes every single day"
+    notice = "this page is part of a made up site about small towns"
+    texts = {1: f"{story} {notice}", 2: f"{story} {notice}", 3: f"{other} {notice}", 4: "one more sentence"}
+    rows = [(i, "http://a.example/x", f"<p>{t}</p>") for i, t in texts.items()]
+    rows += [(6, "http://b.example/", f"<p>{story}"), (7, "http://b.example/", f"<p>{story}"), (8, "http://b.example/", f"<p>{story}<p>and more")]
+    found = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: story, 2: story, 3: other, 4: "one more sentence", 6: story, 7: story, 8: f"{story}\n\nand more"}
