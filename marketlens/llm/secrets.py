@@ -1,13 +1,14 @@
 """Finding secrets (keys, tokens, passwords) that were pasted into texts.
 
-A loose pattern finds every long run of key characters. Most are no secrets,
-so a random forest, trained on labelled findings, removes the false ones.
+Loose patterns find every long run of key characters, and whatever is assigned
+to a credential's name. Most are no secrets, so a random forest, trained on labelled findings, removes the false ones.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +28,17 @@ HINTS = (
     frozenset("example sample dummy fake placeholder your test tests mock fixture doc docs".split()),
     frozenset("http https www com org net html path file image jpg png".split()),
 )
-NAMED = re.compile(r"(?i)(?:secret|token|passw(?:or)?d|pwd|credential|(?:api|access|private|auth)[_-]?key)[\w-]{0,20}[\"']?\s{0,3}[:=]\s{0,3}[\"']?$")
+NAME = r"(?i:secret|token|passw(?:or)?d|pwd|credential|(?:api|access|private|auth)[_-]?key)[\w-]{0,20}[\"']?\s{0,3}[:=]{1,2}>?\s{0,3}"
+NAMED = re.compile(NAME + "[\"']?$")
+ASSIGNED = re.compile(NAME)
+#: A value ends at its closing quote; without quotes at a blank or before the next name.
+QUOTED = {q: re.compile(rf"{q}((?:\\.|[^\\{q}\n])+){q}") for q in "\"'"}
+PLAIN = re.compile(r"[\"']?((?:(?![&;,][\w.-]+=)\S)+)")
 LETTERS = re.compile(r"[a-z]{4,}")
 #: Characters read on either side of a finding.
 AROUND = 60
 #: Vowels, consonants, capitals, digits, others.
-KINDS = np.array([3 if 48 <= b < 58 else 2 if 65 <= b < 91 else 4 if not 97 <= b < 123 else 0 if chr(b) in "aeiouy" else 1 for b in range(128)])
+KINDS = np.array([3 if 48 <= b < 58 else 2 if 65 <= b < 91 else 4 if not 97 <= b < 123 else 0 if chr(b) in "aeiouy" else 1 for b in range(256)])
 #: Features of the finding itself: transitions, length, entropy, coverage.
 OWN = 25 + 3
 CONTEXT = 2 * len(HINTS) + 2
@@ -61,7 +67,7 @@ def coverage(value: str, words: frozenset[str]) -> float:
 def entropy(value: str) -> float:
     """Bits per character."""
     counts = np.bincount(np.frombuffer(value.encode(), np.uint8))
-    shares = counts[counts > 0] / len(value)
+    shares = counts[counts > 0] / counts.sum()
     return float(-(shares * np.log2(shares)).sum())
 
 
@@ -72,7 +78,7 @@ def hints(text: str) -> list[float]:
 
 def features(value: str, before: str, after: str, path: str, words: frozenset[str]) -> list[float]:
     kinds = KINDS[np.frombuffer(value.encode(), np.uint8)]
-    transitions = np.bincount(kinds[:-1] * 5 + kinds[1:], minlength=25) / (len(value) - 1)
+    transitions = np.bincount(kinds[:-1] * 5 + kinds[1:], minlength=25) / max(1, len(kinds) - 1)
     beside = [float(bool(re.search(r"[:=]\s*[\"']?$", before))), float(before[-1:] in "\"'" and before[-1:] == after[:1] != "")]
     return [*transitions.tolist(), float(np.log2(len(value))), entropy(value), coverage(value, words), *hints(f"{before} {after}"), *hints(path), *beside]
 
@@ -88,8 +94,31 @@ def clear_label(value: str, before: str, after: str) -> int | None:
     return None
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Where long runs of key characters stand, and values of any length and
+    characters that follow a credential's name. A value without blanks takes
+    the place of the runs inside it."""
+    runs, named = [m.span() for m in FINDING.finditer(text)], set()
+    for m in ASSIGNED.finditer(text):
+        quoted = QUOTED.get(text[m.end() : m.end() + 1])
+        found = quoted and quoted.match(text, m.end())
+        if found:
+            named.add(found.span(1))
+        elif found := PLAIN.match(text, m.end()):
+            value = found[1].rstrip(".,;)]}>\"'")
+            if value:
+                named.add((found.start(1), found.start(1) + len(value)))
+    whole = sorted(span for span in named if not re.search(r"\s", text[slice(*span)]))
+    starts = [a for a, _ in whole]
+    for a, b in runs:
+        i = bisect_right(starts, a) - 1
+        if i < 0 or whole[i][1] < b:
+            named.add((a, b))
+    return sorted(named)
+
+
 def findings(docs: DataFrame, words: frozenset[str], path: str = "source") -> DataFrame:
-    """Every run of 16 or more key characters in the whole texts: ``doc_id``,
+    """Every candidate in the whole texts: ``doc_id``,
     ``start`` and ``end`` in code points, ``features`` and a clear ``label``."""
     place = F.col(path).cast("string") if path in docs.columns else F.lit(None).cast("string")
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), place.alias("path"), F.col("text").cast("string").alias("text"))
@@ -100,10 +129,9 @@ def findings(docs: DataFrame, words: frozenset[str], path: str = "source") -> Da
         for batch in text_slices(batches):
             found = []
             for doc, place, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "path"), texts(batch)):
-                for m in FINDING.finditer(text):
-                    a, b = m.span()
+                for a, b in candidates(text):
                     before, after = text[max(0, a - AROUND) : a], text[b : b + AROUND]
-                    found.append((doc, a, b, features(m[0], before, after, place, dictionary_words.value), clear_label(m[0], before, after)))
+                    found.append((doc, a, b, features(text[a:b], before, after, place, dictionary_words.value), clear_label(text[a:b], before, after)))
                     if len(found) == 10_000:
                         yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found), schema)], schema=schema)
                         found = []

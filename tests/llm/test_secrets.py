@@ -44,3 +44,23 @@ def test_verdicts_and_empty_table(spark):
     assert [r.is_secret for r in s.find_secrets(docs, verdicts, words=WORDS).collect()] == [True]
     assert [r.is_secret for r in s.find_secrets(docs, words=WORDS).collect()] == [False]
     assert s.find_secrets(docs.limit(0), words=WORDS).count() == 0
+
+
+def test_finds_passwords_of_any_length_and_characters(spark):
+    """All passwords are made up for the test."""
+    def values(text):
+        return [text[a:b] for a, b in s.candidates(text)]
+
+    assert values('password = "Tr0ub4dor&3"') == ["Tr0ub4dor&3"]
+    assert values("{'db_password': 'två ord 1', x: 'y'}") == ["två ord 1"]
+    assert values("Pwd=a,b!7;Server=db, then token: x9.") == ["a,b!7", "x9"]
+    assert values(f'token="{"k" * 20}!" and {"z" * 16}') == ["k" * 20 + "!", "z" * 16]
+    assert values("no password here, secret:") == []
+    rng = random.Random(9)
+    rows = []
+    for i in range(200):
+        value = "".join(rng.choices("abcdefgh", k=4) + rng.choices("0123456789", k=3) + rng.choices("!&%é", k=2) + rng.choices("KLMNPQ", k=3))
+        rows.append((i, f'password = "{value}" and password: station or greenhouse-station-greenhouse'))
+    found = s.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), words=WORDS).collect()
+    assert len(found) == 600
+    assert {(r.doc_id, r.start, r.end) for r in found if r.is_secret} == {(i, 12, 24) for i in range(200)}
