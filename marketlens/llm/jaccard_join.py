@@ -29,16 +29,16 @@ def bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per band: its smallest size, the most differences of two similar sets
     up to its end, and its number of segments (1: one-deletion neighbourhoods).
 
-    Up to two differences, the set itself and the set without each one of its
+    Up to one difference, the set itself and the set without each one of its
     members cost least: there are few, and they match hardly anything else.
-    Beyond that, segments are cheaper; the spare ones let each set leave out
+    They would miss a set with two more members. Beyond that, segments are cheaper; the spare ones let each set leave out
     its most common ones (see ``candidates``)."""
     low = [1]
     while low[-1] < 1 << 40:
         low.append(max(low[-1] + 1, int(low[-1] * max(WIDTH, 100 / percent + 0.01)) + 1))
     starts = np.array(low)
     most = (2 * (starts[1:] - 1) * (100 - percent)) // (100 + percent)
-    return starts[:-1], most, np.where(most <= 2, 1, most + 4 + most // 6)
+    return starts[:-1], most, np.where(most <= 1, 1, most + 4 + most // 6)
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -36,6 +36,9 @@ def test_groups_match_comparing_all_pairs(spark):
                 for _ in range(rng.randrange(0, 2 + n // 40)):
                     copy[rng.randrange(len(copy))] = rng.choice(["new", "other"])
                 rows.append((len(rows), " ".join(copy[rng.randrange(2) :])))
+    for n in (12, 13):  # the same text with two more words
+        words = [f"short{n}x{i}" for i in range(n + 2)]
+        rows += [(len(rows), " ".join(words[:n])), (len(rows) + 1, " ".join(words))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     for size, percent in ((4, 85), (5, 80)):
         found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, size, percent).collect()}
