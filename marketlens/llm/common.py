@@ -26,15 +26,20 @@ def identified(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.where("doc_id is not null").selectExpr("cast(doc_id as long) doc_id", f"cast(`{text}` as string) text")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder of ``spark.checkpoint.dir``, which all executors share."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return base.rstrip("/")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows, written once as Parquet to a new folder under the session's
     ``spark.checkpoint.dir`` and read back: later steps don't compute them
     again, and the loss of an executor doesn't lose them."""
     spark = df.sparkSession
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -115,9 +115,9 @@ def pack(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId() << 40)
         end = np.array([END_ID], np.uint16)
-        for batch, found in encoded(batches, content):
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), found):
-                packer.route((doc, 0, np.concatenate([ids, end]), len(ids) + 1))
+        for batch, flat, starts in encoded(batches, content):
+            for doc, a, b in zip(batch.column("doc_id").to_pylist(), starts.tolist(), starts[1:].tolist()):
+                packer.route((doc, 0, np.concatenate([flat[a:b], end]), b - a + 1))
             packer.pack()
             yield packer.batch()
         packer.finish()

@@ -15,14 +15,10 @@ import json
 import unicodedata
 from itertools import chain
 
-import numpy as np
 import regex
 
 #: What the vocabulary's splitter treats as one piece; white space is dropped.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: Blanks of the splitter; ``str.split`` also breaks at these four controls.
-BLANKS = regex.compile(r"[^\s]+")
-CONTROLS = regex.compile("[\x1c-\x1f]")
 END = "</w>"
 
 
@@ -34,11 +30,6 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
-def chunks(text: str) -> list[str]:
-    """The parts of a text between blanks."""
-    return BLANKS.findall(text) if CONTROLS.search(text) else text.split()
-
-
 class WordEncoder:
     """Token ids of words under one vocabulary file (``tokenizers`` JSON)."""
 
@@ -180,39 +171,3 @@ class WordEncoder:
         known = dict(zip(words, self.encode_sorted(words)))
         known.update((i, [i]) for i in self.special.values())
         return [known[p[0]] if len(p) == 1 else list(chain.from_iterable(map(known.__getitem__, p))) for p in split]
-
-
-class ChunkIds:
-    """Ids of whole texts, with each distinct chunk of a batch encoded once.
-
-    ``index`` maps a chunk to its row in the flat table of ids; it starts anew
-    when it holds more than ``most`` chunks, so memory stays bounded.
-    """
-
-    def __init__(self, encoder: WordEncoder, most: int = 1_000_000):
-        self.encoder, self.most = encoder, most
-        self.clear()
-
-    def clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.flat = np.empty(0, np.uint16 if len(self.encoder.tokens) <= 1 << 16 else np.uint32)
-        self.starts = np.zeros(1, np.int64)
-
-    def learn(self, split: list[list[str]]) -> None:
-        if len(self.index) > self.most:
-            self.clear()
-        new = list({c for chunks in split for c in chunks}.difference(self.index))
-        if new:
-            ids = self.encoder.encode_chunks(new)
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), self.flat.dtype, int(sizes.sum()))
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.flat = np.concatenate([self.flat, flat])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-
-    def ids(self, chunks: list[str]) -> np.ndarray:
-        """Ids of one text whose chunks are known."""
-        rows = np.fromiter(map(self.index.__getitem__, chunks), np.int64, len(chunks))
-        begin, size = self.starts[rows], self.starts[rows + 1] - self.starts[rows]
-        ends = np.cumsum(size)
-        return self.flat[np.repeat(begin - ends + size, size) + np.arange(int(ends[-1]) if len(ends) else 0)]
