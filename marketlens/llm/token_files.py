@@ -8,8 +8,9 @@ jump to any token without reading what comes before it.
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,22 +25,54 @@ from tokenizers import Tokenizer
 from marketlens.llm.common import identified, read_table, shared_folder, stored, text_slices, vocabulary_text
 from marketlens.llm.frames import BLOCK, compress, expand
 from marketlens.llm.word_ids import WordIds
-from marketlens.llm.words import Words
 
 #: Ends each document.
 END_ID = 2
+#: Words encoded at once, and what stands between them.
+GROUP, BETWEEN = 100, "\x01"
 #: Blocks read at once.
 STEP = 1024
 FILES = "part long, path string, documents long, ids long"
 
 
-@lru_cache(maxsize=1)
-def library_ids(vocabulary: str) -> WordIds:
-    """Words known to a Python worker, new ones encoded by the library."""
+def library_encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes distinct words with the ``tokenizers`` library. They go in groups,
+    as a call for each word would cost more than its encoding; a control
+    character, which is a token of its own, stands between them."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark fills the cores
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordIds(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)], np.uint32)
+
+    def one(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    (between,) = one(BETWEEN)
+
+    def encode(words: list[str]) -> list[list[int]]:
+        out: list[list[int]] = []
+        for start in range(0, len(words), GROUP):
+            group = words[start : start + GROUP]
+            text = f" {BETWEEN} ".join(group)
+            if text.count(BETWEEN) >= len(group):
+                out.extend(map(one, group))
+                continue
+            ids = one(text)
+            begin = 0
+            for _ in group[1:]:
+                end = ids.index(between, begin)
+                out.append(ids[begin:end])
+                begin = end + 1
+            out.append(ids[begin:])
+        return out
+
+    return encode
+
+
+@lru_cache(maxsize=1)
+def library_ids(vocabulary: str) -> WordIds:
+    """Words known to a Python worker, kept over its tasks."""
+    return WordIds(library_encoder(vocabulary), np.uint32)
 
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -103,7 +136,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str | None = None) ->
         known, part, file = library_ids(content), TaskContext.get().partitionId(), None
         path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids"
         for batch in text_slices(batches):
-            flat, starts = known.ids(Words(pc.fill_null(batch.column("text"), "")))
+            flat, starts = known.ids(pc.fill_null(batch.column("text"), ""))
             file = file or TokenFile(path)
             file.add(batch.column("doc_id").to_numpy(), np.insert(flat, starts[1:], END_ID), np.diff(starts) + 1)
         if file:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import identified, read_table, text_slices, vocabulary_text
 from marketlens.llm.word_bpe import WordEncoder
 from marketlens.llm.word_ids import WordIds
-from marketlens.llm.words import Words
 
 
 @lru_cache(maxsize=1)
@@ -29,7 +28,7 @@ def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tupl
     """Bounded batches with the ids of all their texts and where each begins."""
     known, _ = trie_ids(vocabulary)
     for batch in text_slices(batches):
-        yield batch, *known.ids(Words(pc.fill_null(batch.column("text"), "")))
+        yield batch, *known.ids(pc.fill_null(batch.column("text"), ""))
 
 
 def id_lists(flat: np.ndarray, starts: np.ndarray) -> pa.Array:
