@@ -44,14 +44,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``, once each, columns unchanged.
-
-    Spark broadcasts the ids only where their size allows. Only ids that occur
-    in several rows pay for removing repeats."""
-    ids = stored(kept.groupBy("doc_id").agg(F.count("*").alias("times")), "kept")
-    once = docs.join(ids.where("times = 1").select("doc_id"), "doc_id", "left_semi")
-    return once.unionByName(docs.join(ids.where("times > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+#: Stands for a missing ``doc_id``, so that such rows can be followed too.
+NO_ID = (1 << 63) - 1
+
+
+def with_ids(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+
+
+def keep_documents(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame:
+    """The documents that ``kept`` names, columns unchanged.
+
+    kept: ``doc_id`` and ``mark``, a hash of the text, of the chosen rows of
+    ``with_ids(docs)``; the two tell rows apart whose ids repeat or are missing.
+    once: of equal rows keep one. Only rows that repeat pay for that. Spark
+    broadcasts the names only where their size allows."""
+    names = stored(kept.groupBy("doc_id", "mark").agg(F.count("*").alias("times")), "kept")
+    rows = with_ids(docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.col("text").cast("string")).alias("mark")))
+    found = rows.join(names, ["doc_id", "mark"])
+    if once:
+        found = found.where("times = 1").unionByName(found.where("times > 1").dropDuplicates(["doc_id", "mark"]))
+    return found.select("row.*")
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 2_000_000) -> Iterator[pa.RecordBatch]:

@@ -52,12 +52,14 @@ def local_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     however many copies a text has, one text a batch travels. Lengths lead the
     bytes, as they differ more than first lines do."""
     for batch in batches:
-        ids, chars, bodies = (batch.column(c).to_pylist() for c in ("doc_id", "chars", "body"))
+        ids, marks, chars, bodies = (batch.column(c).to_pylist() for c in ("doc_id", "mark", "chars", "body"))
         best, total = best_rows(ids, chars, [1] * len(ids), bodies)
         tops = [b == i for i, b in enumerate(best)]
         yield pa.RecordBatch.from_pydict(
             {
                 "doc_id": ids,
+                "mark": marks,
+                "digest": batch.column("digest"),
                 "best_id": [ids[b] for b in best],
                 "chars": chars,
                 "size": total,
@@ -73,11 +75,10 @@ def settled(table: pa.Table) -> pa.RecordBatch:
     tops, rest = table.filter(pc.is_valid(table["body"])), table.filter(pc.is_null(table["body"]))
     ids, chars, sizes, bodies = (tops[c].to_pylist() for c in ("doc_id", "chars", "size", "body"))
     best, total = best_rows(ids, chars, sizes, bodies)
-    copies = rest["doc_id"].to_pylist()
-    return pa.RecordBatch.from_pydict(
-        {"doc_id": ids + copies, "link": ids + rest["best_id"].to_pylist(), "keep_id": [ids[b] for b in best] + [None] * len(copies), "group_size": total + [None] * len(copies)},
-        schema=SETTLED,
-    )
+    none, marks = [None] * len(rest), tops["mark"].to_pylist()
+    both = {c: tops[c].to_pylist() + rest[c].to_pylist() for c in ("doc_id", "mark", "digest")}
+    keep = {"keep_id": [ids[b] for b in best] + none, "keep_mark": [marks[b] for b in best] + none, "group_size": total + none}
+    return pa.RecordBatch.from_pydict(both | {"link": ids + rest["best_id"].to_pylist()} | keep, schema=SETTLED)
 
 
 def joined_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,33 +100,39 @@ def joined_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield settled(pa.Table.from_batches(waiting))
 
 
-LOCAL = pa.schema([("doc_id", pa.int64()), ("best_id", pa.int64()), ("chars", pa.int64()), ("size", pa.int64()), ("body", pa.string()), ("lead", pa.string())])
-SETTLED = pa.schema([("doc_id", pa.int64()), ("link", pa.int64()), ("keep_id", pa.int64()), ("group_size", pa.int64())])
+ROW = [("doc_id", pa.int64()), ("mark", pa.int64()), ("digest", pa.string())]
+LOCAL = pa.schema([*ROW, ("best_id", pa.int64()), ("chars", pa.int64()), ("size", pa.int64()), ("body", pa.string()), ("lead", pa.string())])
+SETTLED = pa.schema([*ROW, ("link", pa.int64()), ("keep_id", pa.int64()), ("keep_mark", pa.int64()), ("group_size", pa.int64())])
 
 
 def exact_groups(docs: DataFrame) -> DataFrame:
     """The group of equal texts that each document belongs to.
 
     Texts are equal when they are the same after removing blanks; null and
-    empty texts are equal to each other. Returns ``doc_id``, ``keep_id`` (the
-    document with most characters, then the smallest id), ``group_size`` and
-    ``kept``, one row per input row with an id. No digest decides equality.
+    empty texts are equal to each other. Returns one row per input row with an
+    id: ``doc_id``, ``keep_id`` (the document with most characters, then the
+    smallest id), ``group_size``, ``kept`` (true for every copy of the row that
+    stays), ``text_sha256`` of the text without blanks, and ``mark``, a hash of
+    the text. No digest decides equality. Ids may repeat; an empty table gives no
+    rows.
 
     Texts are first split inside each batch, so one text per batch and group
     is shuffled, by its leading bytes; the copies that it stands for travel as
     ids and meet its answer in a second shuffle, at most a batch of them per key.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = identified(docs).select("doc_id", F.length(text).cast("long").alias("chars"), F.translate(text, " \t\n\x0b\x0c\r", "").alias("body"))
-    local = rows.mapInArrow(local_groups, "doc_id long, best_id long, chars long, size long, body string, lead string")
-    found = local.repartition("lead").sortWithinPartitions("lead").mapInArrow(joined_groups, "doc_id long, link long, keep_id long, group_size long")
-    same = Window.partitionBy("link")
-    return found.select("doc_id", F.max("keep_id").over(same).alias("keep_id"), F.max("group_size").over(same).alias("group_size")).withColumn("kept", F.col("doc_id") == F.col("keep_id"))
+    rows = identified(docs).select("doc_id", F.xxhash64("text").alias("mark"), F.length(text).cast("long").alias("chars"), F.translate(text, " \t\n\x0b\x0c\r", "").alias("body"))
+    rows = rows.withColumn("digest", F.sha2("body", 256))
+    row = "doc_id long, mark long, digest string"
+    local = rows.mapInArrow(local_groups, f"{row}, best_id long, chars long, size long, body string, lead string")
+    found = local.repartition("lead").sortWithinPartitions("lead").mapInArrow(joined_groups, f"{row}, link long, keep_id long, keep_mark long, group_size long")
+    same = Window.partitionBy("link", "digest")
+    found = found.withColumn("keep", F.max(F.when(F.col("keep_id").isNotNull(), F.struct("keep_id", "keep_mark", "group_size"))).over(same))
+    kept = (F.col("doc_id") == F.col("keep.keep_id")) & (F.col("mark") == F.col("keep.keep_mark"))
+    return found.select("doc_id", "keep.keep_id", "keep.group_size", kept.alias("kept"), F.col("digest").alias("text_sha256"), "mark")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, which copy of its text stays, with a digest of the
     text without blanks for lookups in later batches."""
-    docs = read_table(spark, folder, "documents")
-    digest = docs.select("doc_id", F.sha2(F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\x0c\r", ""), 256).alias("text_sha256"))
-    return exact_groups(docs).join(digest, "doc_id")
+    return exact_groups(read_table(spark, folder, "documents")).drop("mark")

@@ -120,7 +120,8 @@ def overlaps(percent: int):
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that a
+    """``doc_id``, ``n_shingles``, ``mark`` (a hash of the text), ``leads`` (true for
+    one text of each group) and ``component_id``: the smallest id that a
     document reaches over links to documents whose sets of ``size``-word
     shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -130,11 +131,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     without an id are left out; of repeated ids each row is returned.
     Sets and shingles are told apart by 64-bit hashes.
     """
-    rows = identified(docs)
+    rows = identified(docs).withColumn("mark", F.xxhash64("text"))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, first, names in hashed(batches, size):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)), pa.array(names)], ["doc_id", "n_shingles", "name"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("mark"), pa.array(np.diff(first)), pa.array(names)], ["doc_id", "mark", "n_shingles", "name"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, first, names in hashed(batches, size):
@@ -147,7 +148,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         for batch, hashes, first, names in hashed(batches, size):
             yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([hashes[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())], ["name", "members"])
 
-    named = stored(rows.mapInArrow(name, "doc_id long, n_shingles long, name long"), "sets")
+    named = stored(rows.mapInArrow(name, "doc_id long, mark long, n_shingles long, name long"), "sets")
     same = Window.partitionBy("key")
     signed = rows.mapInArrow(sign, "key long, name long, spare int")
     shared = signed.select("*", F.min("name").over(same).alias("low"), F.max("name").over(same).alias("high")).where("low < high")
@@ -174,9 +175,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     more = stored(verified(candidates(stored(left, "left"))), "similar")
     roots = stored(components(links.unionByName(more)), "roots")
     group = named.where("n_shingles > 0").join(roots.withColumnRenamed("id", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
-    least = group.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    full = group.select("doc_id", "n_shingles", "root").join(least, "root").select("doc_id", "n_shingles", "component_id")
-    return full.unionByName(named.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    least = group.groupBy("root").agg(F.min(F.struct("doc_id", "mark")).alias("first"))
+    full = group.select("doc_id", "mark", "n_shingles", "root").join(least, "root")
+    full = full.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "mark", (F.struct("doc_id", "mark") == F.col("first")).alias("leads"))
+    return full.unionByName(named.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "mark", F.lit(True).alias("leads")))
 
 
 def first_partners(shared: DataFrame) -> DataFrame:
@@ -201,4 +203,4 @@ def candidates(left: DataFrame) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
-    return similar_groups(read_table(spark, folder, "documents"), 4, 85)
+    return similar_groups(read_table(spark, folder, "documents"), 4, 85).drop("mark", "leads")

@@ -62,9 +62,8 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[Span]:
     """(kind, start, end) of what the patterns and their checks find."""
     found = [(0, a, b) for a, b in emails(text)] if "@" in text else []
-    if HINT.search(text):
-        for kind, pattern in ((1, IP), (2, CARD), (3, PHONE)):
-            found += [(kind, *m.span()) for m in pattern.finditer(text) if valid(kind, m[0])]
+    for kind, pattern in (((1, IP), (2, CARD)) if HINT.search(text) else ()) + (((3, PHONE),) if "+" in text else ()):
+        found += [(kind, *m.span()) for m in pattern.finditer(text) if valid(kind, m[0])]
     return found
 
 

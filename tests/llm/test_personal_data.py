@@ -7,6 +7,7 @@ from marketlens.llm import personal_data as p
 from marketlens.llm.tagger import Tagger
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 
 
@@ -16,9 +17,25 @@ def test_patterns_match_plain_expressions():
         text = "".join(rng.choice("a1.@- +2") for _ in range(rng.randrange(25)))
         found = p.pattern_spans(text)
         assert [s[1:] for s in found if s[0] == 0] == [m.span() for m in EMAIL.finditer(text)]
+        assert [s[1:] for s in found if s[0] == 3] == [m.span() for m in PHONE.finditer(text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
         assert [s[1:] for s in found if s[0] == 1] == [m.span() for m in IP.finditer(text) if all(int(x) < 256 for x in m[0].split("."))]
 
 
+def test_spread_digits_and_cards():
+    # Made-up numbers.
+    assert p.pattern_spans("+1 - 2 - 3 - 4 - 5 - 6 - 7 - 8 - 9") == [(3, 0, 34)]
+    rng = random.Random(2)
+    for _ in range(5000):
+        text = "".join(rng.choice("0123456789") + rng.choice(["", "", "", " ", "-", "x"]) for _ in range(rng.randrange(25)))
+        want = []
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+            digits = [int(c) for c in m[0] if c.isdigit()]
+            doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(digits[::-1])]
+            if 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0:
+                want.append((2, *m.span()))
+        assert [s for s in p.pattern_spans(text) if s[0] == 2] == want
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(0)
     tagger, x, y = Tagger(), rng.integers(0, 130, (3, 6)), rng.integers(0, 5, (3, 6))
