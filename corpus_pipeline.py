@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import keep_documents, stored
+from marketlens.llm.common import NO_ID, keep_documents, stored, with_ids
 from marketlens.llm.exact_dedup import exact_groups
 from marketlens.llm.jaccard_join import similar_groups
 from marketlens.llm.packing import pack
@@ -20,12 +20,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return keep_documents(docs, exact_groups(docs).where("kept"))
+    return keep_documents(docs, exact_groups(with_ids(docs)).where("kept"), once=True)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group linked by 80 % common five-word shingles."""
-    return keep_documents(docs, similar_groups(docs).where("doc_id = component_id"))
+    return keep_documents(docs, similar_groups(with_ids(docs)).where("leads"), once=True)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of all documents in training sequences."""
-    return pack(docs)
+    return pack(with_ids(docs)).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 STAGES = [
