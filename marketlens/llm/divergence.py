@@ -22,8 +22,8 @@ from marketlens.llm.words import Words
 
 #: Documents of a language that a word must occur in.
 LEAST = 10
-#: Lengths in bytes of the beginnings counted before whole words.
-PREFIXES = (4, 7)
+#: Lengths in bytes of the beginnings that are counted in turn; None: whole words.
+PREFIXES = (6, None)
 #: Words reported per source.
 TOP = 10
 #: Shares are whole parts of this.
@@ -36,7 +36,7 @@ FOUND = "lang string, source string, part string, item string, value long"
 class Terms:
     """The words of a batch that may still be frequent."""
 
-    def __init__(self, batch: pa.RecordBatch, levels: list[tuple[int, np.ndarray]]):
+    def __init__(self, batch: pa.RecordBatch, levels: list[tuple[int | None, np.ndarray]]):
         self.words = Words(with_bytes(batch.column("text"), LETTERS))
         self.doc, self.begin, self.end = self.words.doc, self.words.begin, self.words.end
         langs = batch.column("lang").dictionary_encode()
@@ -60,16 +60,16 @@ def document_counts(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.n
     return np.unique(keys[new], return_counts=True)
 
 
-def frequent_terms(docs: DataFrame, prefixes: tuple[int, ...] = PREFIXES) -> DataFrame:
+def frequent_terms(docs: DataFrame, prefixes: tuple[int | None, ...] = PREFIXES) -> DataFrame:
     """Per language and word of at least ``LEAST`` documents: ``total``, its
     occurrences, and ``uses``, these by source.
 
     docs: ``text``, ``lang`` and ``source`` without nulls.
     """
-    levels: list[tuple[int, np.ndarray]] = []
+    levels: list[tuple[int | None, np.ndarray]] = []
     for size in prefixes:
 
-        def beginnings(batches: Iterator[pa.RecordBatch], size: int = size, levels: list = list(levels)) -> Iterator[pa.RecordBatch]:
+        def beginnings(batches: Iterator[pa.RecordBatch], size: int | None = size, levels: list = list(levels)) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, most=4_000_000):
                 terms = Terms(batch, levels)
                 keys, n = document_counts(terms.keys(size), terms.doc)
