@@ -89,6 +89,16 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
     return F.datediff(F.to_date(_c(end)), F.to_date(_c(start)))
 
 
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds between two zoneless times, by calendar and clock alone, so the
+    session time zone has no part in it; NULL when either is NULL."""
+
+    def clock(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    return calendar_days(start, end).cast("bigint") * 86400 + clock(_c(end)) - clock(_c(start))
+
+
 def deadline(promised: Column | str = PROMISED) -> Column:
     """Midnight at the end of the promised day, as a zoneless timestamp."""
     return F.date_add(_c(promised), 1).cast("timestamp_ntz")

@@ -27,21 +27,21 @@ def delivery_facts(valid: DataFrame) -> DataFrame:
 
     ``actual_delivery_date`` is the repaired delivery time, ``lead_time_days``
     the calendar days from purchase to it, and ``late_flag`` 1 when it falls
-    after midnight ending the promised day (0 when unknown).
+    after midnight ending the promised day (0 when unknown). The customer, and
+    what follows from the promised day, are there where ``valid`` has them.
     """
     fixed = tl.repaired_columns()
     actual = fixed["customer_fixed"]
     return valid.select(
         ORDER_ID,
-        "customer_id",
+        *(["customer_id"] if "customer_id" in valid.columns else []),
         "order_status",
         F.col(tl.PURCHASE).alias("purchase_ts"),
         *[c.alias(n) for n, c in fixed.items()],
-        F.col(tl.PROMISED).alias("estimated_delivery_date"),
+        *([F.col(tl.PROMISED).alias("estimated_delivery_date"), tl.delivered_after_deadline(actual).alias("late_flag")] if tl.PROMISED in valid.columns else []),
         actual.alias("actual_delivery_date"),
         F.when(tl.is_delivered(), 1).otherwise(0).alias("is_delivered"),
         tl.calendar_days(tl.PURCHASE, actual).alias("lead_time_days"),
-        tl.delivered_after_deadline(actual).alias("late_flag"),
     )
 
 

@@ -90,7 +90,6 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, columns: list[str]) -> Data
 def set_aside(spark: SparkSession, rejected: DataFrame, store_dir: str, table: str) -> None:
     """Add rejected rows to those of earlier loads. Rows that are already set
     aside are not added again, so a load can be repeated."""
-    path = store.table_path(spark, store_dir, "raw_rejects", table)
-    earlier = store.read_stored(spark, path, rejected.schema)
+    earlier = store.find_table(spark, store_dir, "raw_rejects", table, rejected.schema)
     fresh = rejected if earlier is None else unseen_rows(rejected, earlier, rejected.columns)
-    fresh.write.mode("append").parquet(path)
+    fresh.write.mode("append").parquet(store.table_path(spark, store_dir, "raw_rejects", table))

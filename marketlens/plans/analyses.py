@@ -80,7 +80,7 @@ def approx_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct buyers per purchase month."""
     t = SourceTables(spark, folder)
     columns = [*bi_plans.ORDER_RULE_COLUMNS, "customer_id"]
-    return approx.approx_buyers_by_month(bi.delivered_orders(bi_plans._valid(t, columns)), t.customers())
+    return approx.approx_buyers_by_month(bi.delivered_orders(bi_plans.valid_orders(t, columns)), t.customers())
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def review_score_by_lateness(spark: SparkSession, folder: str) -> DataFrame:
 def state_monthly_late_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Late rate per customer state and purchase month."""
     t = SourceTables(spark, folder)
-    facts = bi_plans.delivered_facts(t).join(t.customers().select("customer_id", "customer_state"), "customer_id", "left")
+    facts = bi_plans.delivered_facts(t, customer=True).join(t.customers().select("customer_id", "customer_state"), "customer_id", "left")
     return a.state_monthly_late_rate(facts)
 
 

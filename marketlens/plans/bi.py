@@ -16,49 +16,50 @@ from marketlens.sources.tables import SourceTables
 ORDER_RULE_COLUMNS = ["order_id", "order_status", *tl.MILESTONES]
 
 
-def _valid(t: SourceTables, columns=None) -> DataFrame:
+def valid_orders(t: SourceTables, columns=None) -> DataFrame:
     """Valid orders once per id, projected to ``columns`` (all by default)
     before the de-duplication so the scan reads only those columns."""
     return q.valid_orders(q.orders_once(t.orders(), columns))
 
 
 def _delivered(t: SourceTables, columns=None) -> DataFrame:
-    return bi.delivered_orders(_valid(t, columns))
+    return bi.delivered_orders(valid_orders(t, columns))
 
 
 def lead_time_rows(t: SourceTables) -> DataFrame:
     """Delivered valid orders with known delivery and their lead time."""
-    return bi.delivery_lead_time(bi.delivery_facts(_delivered(t)))
+    return bi.delivery_lead_time(bi.delivery_facts(_delivered(t, ORDER_RULE_COLUMNS)))
 
 
-def delivered_facts(t: SourceTables) -> DataFrame:
-    """Delivered valid orders with their delivery measures."""
-    return bi.delivery_facts(_delivered(t))
+def delivered_facts(t: SourceTables, customer: bool = False) -> DataFrame:
+    """Delivered valid orders with their delivery measures, and with their
+    customer where a job needs it."""
+    return bi.delivery_facts(_delivered(t, [*ORDER_RULE_COLUMNS, tl.PROMISED, *(["customer_id"] if customer else [])]))
 
 
 def state_rows(t: SourceTables) -> DataFrame:
     """Lead-time rows with the state of the order's customer (NULL when the
     customer is missing)."""
-    return bi.lead_time_with_state(bi.delivery_facts(_delivered(t)), t.customers())
+    return bi.lead_time_with_state(bi.delivery_facts(_delivered(t, [*ORDER_RULE_COLUMNS, "customer_id"])), t.customers())
 
 
 def orders_core(spark: SparkSession, folder: str) -> DataFrame:
     """One row per valid order with customer place, repaired times, delivered
     flag, lead time and late flag."""
     t = SourceTables(spark, folder)
-    return bi.orders_core(_valid(t), t.customers())
+    return bi.orders_core(valid_orders(t), t.customers())
 
 
 def order_items_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Items of valid orders with category and seller place."""
     t = SourceTables(spark, folder)
-    return bi.order_items_enriched(q.order_items_valid(t.items(), t.orders()), t.products(), t.sellers())
+    return bi.order_items_enriched(q.order_itemsvalid_orders(t.items(), t.orders()), t.products(), t.sellers())
 
 
 def payments_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """Total paid per valid order."""
     t = SourceTables(spark, folder)
-    return bi.payments_per_order(q.payments_valid(t.payments(), t.orders()))
+    return bi.payments_per_order(q.paymentsvalid_orders(t.payments(), t.orders()))
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +81,7 @@ def late_orders(spark: SparkSession, folder: str) -> DataFrame:
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Payment volume, amount and shares per payment type over valid orders."""
     t = SourceTables(spark, folder)
-    return bi.payment_mix(q.payments_valid(t.payments(), t.orders()))
+    return bi.payment_mix(q.paymentsvalid_orders(t.payments(), t.orders()))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,13 +22,13 @@ from marketlens.sources.tables import SourceTables
 CLEAN_TABLES = ("orders", "order_items", "payments", "reviews", "customers", "sellers", "products", "geolocation")
 
 
-def _load_table(spark: SparkSession, staged: DataFrame, spec: s.TableSpec, store_dir: str, mode: str = "append") -> None:
+def load_table(spark: SparkSession, staged: DataFrame, spec: s.TableSpec, store_dir: str, mode: str = "append") -> None:
     accepted, rejected = loading.prepare_raw(staged, spec)
     if mode == "overwrite":
         store.replace_tables(spark, store_dir, {("raw", spec.name): accepted, ("raw_rejects", spec.name): rejected})
         return
-    path = store.table_path(spark, store_dir, "raw", spec.name)
-    loading.new_rows(accepted, store.read_stored(spark, path), spec).write.mode("append").parquet(path)
+    new = loading.new_rows(accepted, store.find_table(spark, store_dir, "raw", spec.name), spec)
+    new.write.mode("append").parquet(store.table_path(spark, store_dir, "raw", spec.name))
     loading.set_aside(spark, rejected, store_dir, spec.name)
 
 
@@ -48,7 +48,7 @@ def load_raw(spark: SparkSession, folder: str, store_dir: str) -> None:
     """Load the nine staged tables into the raw layer of ``store_dir``."""
     t = SourceTables(spark, folder)
     for spec in s.RAW_TABLES:
-        _load_table(spark, t[spec.source], spec, store_dir)
+        load_table(spark, t[spec.source], spec, store_dir)
 
 
 def staged_csv_tables(spark: SparkSession, csv_folder: str) -> dict[str, DataFrame]:
@@ -68,7 +68,7 @@ def load_raw_from_csv(spark: SparkSession, folder: str, store_dir: str) -> DataF
     with the same rules as the Parquet load; returns raw row counts."""
     frames = staged_csv_tables(spark, folder)
     for spec in s.RAW_TABLES:
-        _load_table(spark, frames[spec.source], spec, store_dir)
+        load_table(spark, frames[spec.source], spec, store_dir)
     return raw_counts(spark, store_dir)
 
 
@@ -92,7 +92,7 @@ def reset_and_reload(
         raise ValueError(f"unknown raw tables: {sorted(unknown)}")
     t = SourceTables(spark, folder)
     for spec in s.RAW_TABLES:
-        _load_table(spark, t[spec.source], spec, store_dir, mode="overwrite" if spec.name in reset else "append")
+        load_table(spark, t[spec.source], spec, store_dir, mode="overwrite" if spec.name in reset else "append")
     return raw_counts(spark, store_dir)
 
 
@@ -102,7 +102,7 @@ def reload_reviews_only(spark: SparkSession, folder: str, store_dir: str | None
     No other raw table is read or written."""
     store_dir = store_dir or store.new_store(spark, "reviews")
     spec = s.RAW["reviews"]
-    _load_table(spark, SourceTables(spark, folder).reviews(), spec, store_dir, mode="overwrite")
+    load_table(spark, SourceTables(spark, folder).reviews(), spec, store_dir, mode="overwrite")
     return store.read_table(spark, store_dir, "raw", spec.name)
 
 
@@ -115,14 +115,13 @@ def incremental_payment_load(spark: SparkSession, folder: str, store_dir: str |
     t = SourceTables(spark, folder)
     spec = s.RAW["payments"]
     # Adds only missing keys, so a first copy that was stopped is completed.
-    _load_table(spark, t.payments(), spec, store_dir)
-    path = store.table_path(spark, store_dir, "raw", spec.name)
-    stored = spark.read.parquet(path)
+    load_table(spark, t.payments(), spec, store_dir)
+    stored = store.read_table(spark, store_dir, "raw", spec.name)
     batch = with_arrival_order(t.staged_payments())
     fresh = ingest.new_payment_rows(batch, stored)
     loading.set_aside(spark, ingest.rejected_payment_rows(batch), store_dir, "payments_staged")
-    fresh.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    fresh.write.mode("append").parquet(store.table_path(spark, store_dir, "raw", spec.name))
+    return store.read_table(spark, store_dir, "raw", spec.name)
 
 
 def clean_frames(raw) -> dict[str, DataFrame]:
@@ -151,8 +150,10 @@ CLEAN_PARENTS = (
 )
 
 
-def clean_layer_report(frames: dict[str, DataFrame]) -> DataFrame:
-    """Every gate of the clean layer as ``(tbl, check, failures)`` rows."""
+def clean_layer_report(frames: dict[str, DataFrame], parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Every gate of the given clean tables as ``(tbl, check, failures)`` rows.
+    ``parents`` names the tables that hold their parents, by default the same."""
+    parents = parents or frames
     rules = {
         "order_items": c.order_item_rules(),
         "payments": c.payment_rules(),
@@ -161,9 +162,11 @@ def clean_layer_report(frames: dict[str, DataFrame]) -> DataFrame:
         "sellers": c.state_rule("seller_state"),
         "geolocation": c.state_rule("geolocation_state"),
     }
-    parts = [constraint_counts(frames[n], n, s.CLEAN_KEYS[n], rules.get(n)) for n in CLEAN_TABLES]
+    parts = [constraint_counts(frames[n], n, s.CLEAN_KEYS[n], rules.get(n)) for n in CLEAN_TABLES if n in frames]
     for child, ccol, parent, pcol in CLEAN_PARENTS:
-        orphans = k.find_orphans(frames[child], ccol, frames[parent], pcol)
+        if child not in frames:
+            continue
+        orphans = k.find_orphans(frames[child], ccol, parents[parent], pcol)
         parts.append(
             orphans.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).cast("bigint").alias("failures")).select(
                 F.lit(child).alias("tbl"), F.lit(f"parent:{ccol}->{parent}").alias("check"), "failures"
@@ -172,6 +175,15 @@ def clean_layer_report(frames: dict[str, DataFrame]) -> DataFrame:
     return k.union_all(parts)
 
 
+def require_clean(frames: dict[str, DataFrame], parents: dict[str, DataFrame] | None = None) -> None:
+    """Raise, naming the failed checks, unless every gate of these tables holds."""
+    failed = [r for r in clean_layer_report(frames, parents).collect() if r["failures"]]
+    if failed:
+        raise ConstraintViolation(
+            "clean layer not written; failed checks: " + ", ".join(f"{r['tbl']}.{r['check']}={r['failures']}" for r in failed)
+        )
+
+
 def rebuild_clean(spark: SparkSession, store_dir: str) -> DataFrame:
     """Validate the eight clean tables built from the raw layer, then replace
     them together."""
@@ -179,11 +191,7 @@ def rebuild_clean(spark: SparkSession, store_dir: str) -> DataFrame:
         return store.read_table(spark, store_dir, "raw", name)
 
     frames = clean_frames(raw)
-    failed = [r for r in clean_layer_report(frames).collect() if r["failures"]]
-    if failed:
-        raise ConstraintViolation(
-            "clean layer not written; failed checks: " + ", ".join(f"{r['tbl']}.{r['check']}={r['failures']}" for r in failed)
-        )
+    require_clean(frames)
     store.replace_tables(spark, store_dir, {("clean", name): frames[name] for name in CLEAN_TABLES})
     return k.union_all(
         [

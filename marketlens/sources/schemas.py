@@ -294,6 +294,15 @@ SOURCE_TABLES = (
 )
 
 
+# A later batch of text for four raw tables, by the table it adds to.
+STAGED_BATCH = {
+    "customers": "customers_staged",
+    "orders": "orders_staged",
+    "order_items": "items_staged",
+    "payments": "payments_staged",
+}
+
+
 def _string_schema(names) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 
@@ -303,7 +312,5 @@ SOURCE_SCHEMAS = {
     **{spec.source: StructType([StructField(c, spark_type(t), True) for c, t in spec.columns]) for spec in RAW_TABLES
        if spec.source != "category_translation"},
     "category_translation": _string_schema(TRANSLATION_POSITIONAL),
-    "payments_staged": _string_schema(
-        ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
-    ),
+    **{batch: _string_schema(RAW[name].column_names) for name, batch in STAGED_BATCH.items()},
 }

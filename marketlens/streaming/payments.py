@@ -29,12 +29,12 @@ def start_payment_ingest(
 ):
     """Start the ingestion stream of staged payment files into
     ``<store_dir>/raw/payments``; the raw table must already exist."""
-    raw_path = store.table_path(spark, store_dir, "raw", "payments")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.parquet(raw_path)
+        # The table may have been replaced since the last batch.
+        stored = store.read_table(spark, store_dir, "raw", "payments")
         loading.set_aside(spark, ingest.rejected_payment_rows(batch), store_dir, "payments_staged")
-        ingest.new_payment_rows(batch, stored).write.mode("append").parquet(raw_path)
+        ingest.new_payment_rows(batch, stored).write.mode("append").parquet(store.table_path(spark, store_dir, "raw", "payments"))
 
     stream = with_arrival_order(stream_files(spark, staged_location, staged_schema, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(process).option(
@@ -46,9 +46,9 @@ def start_payment_ingest(
 def initial_payments(spark: SparkSession, payments: DataFrame, store_dir: str) -> None:
     """Store those of ``payments`` whose keys the raw payments lack."""
     spec = s.RAW["payments"]
-    path = store.table_path(spark, store_dir, "raw", spec.name)
     accepted, _ = loading.prepare_raw(payments, spec)
-    loading.new_rows(accepted, store.read_stored(spark, path), spec).write.mode("append").parquet(path)
+    new = loading.new_rows(accepted, store.find_table(spark, store_dir, "raw", spec.name), spec)
+    new.write.mode("append").parquet(store.table_path(spark, store_dir, "raw", spec.name))
 
 
 def streaming_payment_ingest(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:

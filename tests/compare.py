@@ -19,6 +19,9 @@ TABLES = (
     "category_translation",
     "geolocation",
     "payments_staged",
+    "customers_staged",
+    "orders_staged",
+    "items_staged",
 )
 
 
