@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import timeline as tl
 from marketlens.functions.numeric import ratio_half_up
+from marketlens.operators.combine import side_by_side
+from marketlens.operators.constraints import ConstraintViolation
 
 ORDER_ID = "order_id"
 
@@ -174,13 +176,16 @@ def count_invalid_orders(orders: DataFrame) -> DataFrame:
     return order_rule_flags(orders).agg(F.count_if("invalid").alias("invalid_orders"))
 
 
-def reconcile_valid_invalid(orders: DataFrame) -> DataFrame:
-    """One row: total, invalid and valid orders and their difference, which
-    is 0 because every order is exactly one of valid and invalid."""
-    counts = order_rule_flags(orders).agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_if("invalid").alias("invalid_orders"),
-        F.count_if(~F.col("invalid")).alias("valid_orders"),
+def reconcile_valid_invalid(orders: DataFrame, valid: DataFrame | None = None, invalid: DataFrame | None = None) -> DataFrame:
+    """One row: total, invalid and valid orders and their difference, which must
+    be 0. The three are counted apart, the last two from the views ``valid`` and
+    ``invalid`` if given, so a wrong view shows."""
+    valid = valid_orders(orders_once(orders, TIMELINE)) if valid is None else valid
+    invalid = invalid_orders_ids(orders) if invalid is None else invalid
+    counts = side_by_side(
+        orders.select(ORDER_ID).distinct().agg(F.count(F.lit(1)).alias("total_orders")),
+        invalid.agg(F.count(F.lit(1)).alias("invalid_orders")),
+        valid.agg(F.count(F.lit(1)).alias("valid_orders")),
     )
     return counts.withColumn(
         "diff_should_be_zero", F.col("total_orders") - F.col("invalid_orders") - F.col("valid_orders")
@@ -206,26 +211,16 @@ def orders_quality_snapshot(orders: DataFrame) -> DataFrame:
     )
 
 
-def sanity_run(orders: DataFrame) -> DataFrame:
-    """The closing checks in one row; evaluating it raises when the partition
-    of orders or the repair residual is not zero."""
-    counts = order_rule_flags(orders).agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_if("invalid").alias("invalid_orders"),
-        F.count_if(~F.col("invalid")).alias("valid_orders"),
+def sanity_run(orders: DataFrame, valid: DataFrame | None = None, invalid: DataFrame | None = None) -> DataFrame:
+    """The closing checks in one row. They run at once, whatever columns are read
+    later, and raise unless valid and invalid orders (the views, if given) add up
+    to all orders and the repair leaves no broken rule."""
+    flags = order_rule_flags(orders).agg(
         F.count_if("still_bad").alias("still_bad_after_fix"),
         *[F.count_if(F.col(code.lower())).alias(code.lower()) for code, *_ in tl.TIME_RULES],
     )
-    diff = F.col("total_orders") - F.col("invalid_orders") - F.col("valid_orders")
-    guarded_diff = F.when(diff != 0, F.raise_error(F.lit("sanity check failed: total - invalid - valid is not 0"))).otherwise(diff)
-    guarded_bad = F.when(
-        F.col("still_bad_after_fix") != 0, F.raise_error(F.lit("sanity check failed: repaired times still break a rule"))
-    ).otherwise(F.col("still_bad_after_fix"))
-    return counts.select(
-        "total_orders",
-        "invalid_orders",
-        "valid_orders",
-        guarded_diff.cast("bigint").alias("diff_should_be_zero"),
-        guarded_bad.cast("bigint").alias("still_bad_after_fix"),
-        *[code.lower() for code, *_ in tl.TIME_RULES],
-    )
+    found = side_by_side(reconcile_valid_invalid(orders, valid, invalid), flags).first().asDict()
+    failed = [f"{name}={found[name]}" for name in ("diff_should_be_zero", "still_bad_after_fix") if found[name]]
+    if failed:
+        raise ConstraintViolation("sanity check failed: " + ", ".join(failed))
+    return orders.sparkSession.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in found.items()])

@@ -286,6 +286,6 @@ def full_refresh_run(spark: SparkSession, folder: str, store_dir: str | None = N
     rebuild_clean(spark, store_dir).collect()
     layer = _stored_layer(spark, store_dir)
     publish_quality(spark, layer)
-    quality.sanity_run(layer["orders"]).collect()
+    quality.sanity_run(layer["orders"], spark.table("valid_orders"), spark.table("invalid_orders_ids"))
     publish_bi(spark, layer)
     return spark.table("v_kpi_summary")
