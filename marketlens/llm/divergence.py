@@ -70,7 +70,7 @@ def frequent_terms(docs: DataFrame, prefixes: tuple[int | None, ...] = PREFIXES)
     for size in prefixes:
 
         def beginnings(batches: Iterator[pa.RecordBatch], size: int | None = size, levels: list = list(levels)) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, most=4_000_000):
+            for batch in text_slices(batches, most=2_000_000):
                 terms = Terms(batch, levels)
                 keys, n = document_counts(terms.keys(size), terms.doc)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "docs"])
@@ -79,7 +79,7 @@ def frequent_terms(docs: DataFrame, prefixes: tuple[int | None, ...] = PREFIXES)
         levels.append((size, frequent_bits(counts.where(F.col("docs") >= LEAST))))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=4_000_000):
+        for batch in text_slices(batches, most=2_000_000):
             terms = Terms(batch, levels)
             sources = batch.column("source").dictionary_encode()
             source = sources.indices.to_numpy()[terms.doc]
