@@ -79,6 +79,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: i
             total += n
         if start < len(sizes):
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
