@@ -78,7 +78,7 @@ def counted(lang: pa.Array, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
 
 def words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and of pairs, and of all words of a language under ''."""
-    for batch in text_slices(batches, most=4_000_000):
+    for batch in text_slices(batches, most=1_500_000):
         pieces = Pieces(batch)
         every = np.bincount(pieces.lang, minlength=len(pieces.names))
         yield counted(pieces.names, pa.array([""] * len(pieces.names), pa.string()), every)
@@ -122,7 +122,7 @@ def phrase_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     bits = frequent_bits(short.where("phrase like '% %'").select("lang", "phrase").mapInArrow(pair_numbers, "key long"))
 
     def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=4_000_000):
+        for batch in text_slices(batches, most=1_500_000):
             pieces = Pieces(batch)
             pairs = phrase_keys(pieces.hashes, 2, pieces.lang_keys)
             good = pieces.follows & may_be_frequent(bits, pairs)
