@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import read_table, stored, text_slices, texts
 from marketlens.llm.words import Words, mixed, window_hashes
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+#: Quotes count only after "="; a tag or comment without an end takes the rest of the page.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
 ASIDE = frozenset(["nav", "header", "footer", "aside", "form", "button", "select", "iframe", "svg"])
-#: Elements whose class or id has one of these words are not main text.
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(ad|ads|advert|adverts|advertisement|banner|comment|comments|cookie|cookies|footer|menu|nav|navigation|newsletter|notice|promo|related|share|sidebar|sponsored)\b", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: An element with one of these as a class, id or role is not main text,
+#: also with words that only say where it is or what it looks like.
+SIDE = frozenset("ad ads advert adverts advertisement banner comment comments cookie cookies footer menu nav navigation newsletter notice promo related share sidebar sponsored".split())
+PLACE = frozenset("area bar block bottom box buttons container left links list main page primary right secondary section site top widget wrapper".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code em font i img kbd mark q s samp small span strong sub sup time u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Start tags that end an open p.
@@ -30,8 +35,23 @@ SCOPES = frozenset("ul ol menu dl table select button object svg math".split())
 REPEAT = 8
 
 
-def ended(tree: list[str], name: str, ends: bool) -> int:
-    """How many of the open elements stay open when this tag comes."""
+def beside(attributes: str) -> bool:
+    """Whether a class, id or role says that the element is not main text:
+    ``site-footer`` does, ``no-sidebar`` and ``share-price`` don't."""
+    for found in NAMES.finditer(attributes):
+        for name in "".join(x or "" for x in found.groups()).lower().split():
+            words = set(re.split("[-_]+", name))
+            if words & SIDE and words <= SIDE | PLACE:
+                return True
+    return False
+
+
+def ended(tree: list[str], opened: Counter[str], name: str, ends: bool) -> int:
+    """How many of the open elements stay open when this tag comes.
+
+    opened: how often each name is in ``tree``, to search only for what is there."""
+    if not any(opened[x] for x in ((name,) if ends else ENDS.get(name, set()) | ({"p"} if name in ENDS_P else set()))):
+        return len(tree)
     if ends:
         for i in range(len(tree) - 1, -1, -1):
             if tree[i] == name:
@@ -59,7 +79,10 @@ def blocks(page: str) -> list[tuple[bool, str]]:
     out: list[tuple[bool, str]] = []
     parts: list[str] = []
     tree: list[str] = []  # open elements; those from ``skip`` on are left out
+    opened: Counter[str] = Counter()
     skip, inside, at = -1, 0, 0
+    named = seen = False  # left out for its name only; the page's article has begun
+    held = (-1, -1)  # a left-out element around the article, and the article
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -73,22 +96,35 @@ def blocks(page: str) -> list[tuple[bool, str]]:
         at, name, ends = m.end(), (m[3] or "").lower(), bool(m[2])
         if not name:
             continue
-        del tree[ended(tree, name, ends) :]
+        stay = ended(tree, opened, name, ends)
+        opened.subtract(tree[stay:])
+        del tree[stay:]
         if len(tree) <= skip:
             skip = -1
+        if len(tree) <= held[1]:  # the article is over, what is around it isn't
+            close()
+            skip, inside, held = held[0] if len(tree) > held[0] else -1, 0, (-1, -1)
+            if ends:
+                continue
         # Only drawings and formulas can close themselves.
         opens = not ends and name not in VOID and not (m[4].endswith("/") and (name in ("svg", "math") or "svg" in tree or "math" in tree))
+        article = name in ("article", "main")
+        if skip >= 0 and named and article and opens and not seen:
+            skip, held = -1, (skip, len(tree))
         if skip < 0:
             if name not in INLINE:
                 close()
             elif name == "br":
                 parts.append(" ")
-            if opens and (name in ASIDE and not (name == "header" and inside) or NAMES.search(m[4])) and name not in ("html", "body", "article", "main"):
-                skip = len(tree)
-            elif name in ("article", "main"):
-                inside = max(0, inside + (-1 if ends else 1))
+            aside = opens and name in ASIDE and not (name == "header" and inside)
+            # Once the article has begun, further ones can be readers' comments.
+            if aside or opens and name not in ("html", "body") and (seen or not article) and beside(m[4]):
+                skip, named = len(tree), not aside
+            elif article:
+                inside, seen = max(0, inside + (-1 if ends else 1)), True
         if opens:
             tree.append(name)
+            opened[name] += 1
     if skip < 0:
         parts.append(page[at:])
     close()
@@ -153,7 +189,10 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("page"), pa.array(found, pa.string())], ["page_id", "url", "page", "text"])
 
     def finished(starts: DataFrame, how: str) -> DataFrame:
-        found = split.drop("loose").join(starts.groupBy("page").agg(F.collect_set("start").alias("starts")), "page", how)
+        """Pages with text outside articles; the others need no comparison."""
+        return joined(split.where("loose != ''").join(starts.groupBy("page").agg(F.collect_set("start").alias("starts")), "page", how))
+
+    def joined(found: DataFrame) -> DataFrame:
         return found.select("page_id", "url", "page", "inside", "blocks", "starts").mapInArrow(finish, f"page_id {kind}, url string, page long, text string")
 
     def differing(rows: DataFrame, column: str) -> DataFrame:
@@ -166,7 +205,8 @@ def extract(pages: DataFrame) -> DataFrame:
     shared = stored(runs.join(differing(runs, "page"), "run"), "shared-runs")
     left = finished(shared, "inner").where("text != ''").select("page", F.xxhash64("text").alias("left")).distinct()
     repeated = differing(shared.join(left, "page"), "left")
-    return finished(shared.join(repeated, "run"), "left").drop("page")
+    whole = joined(split.where("loose = ''").withColumn("starts", F.lit(None).cast("array<long>")))
+    return finished(shared.join(repeated, "run"), "left").unionByName(whole).drop("page")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from marketlens.llm.main_text import blocks, extract
 
 
@@ -47,3 +51,34 @@ def test_copies_of_a_page_keep_their_text(spark):
     rows += [(6, "http://b.example/", f"<p>{story}"), (7, "http://b.example/", f"<p>{story}"), (8, "http://b.example/", f"<p>{story}<p>and more")]
     found = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {1: story, 2: story, 3: other, 4: "one more sentence", 6: story, 7: story, 8: f"{story}\n\nand more"}
+
+
+def test_only_whole_names_mark_side_elements():
+    """The page is made up for the test."""
+
+    def text(page):
+        return [t for _, t in blocks(page)]
+
+    assert text("<div class='site no-sidebar'><article>yes</article></div>") == ["yes"]
+    assert text("<article><p class=with-ads>one<p class='share-price-news'>two</article>") == ["one", "two"]
+    assert text("<div class='site-footer'>no</div><div id=cookie_notice>no</div>yes") == ["yes"]
+    assert text("<div class=sidebar>no<article>yes<p>too</article>no</div>end") == ["yes", "too", "end"]
+    assert text("<article>yes</article><div class=comments>no<article>no</article></div>") == ["yes"]
+    assert text("<ul><li class=share>no<article>one<li>two<li class=share><article>no<li>three</ul>") == ["one", "two", "three"]
+    assert text("<main>yes<article class=comment>no</article></main>") == ["yes"]
+    assert text("<p title='a > b' data-id=ad>yes<a href=\"x\"\">too</a>") == ["yestoo"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<a x='<a' ", "class=", "<a class='", "<b></i>", "<div><td></td>", "<p class=ad", "<li>", "</"])
+def test_broken_markup_takes_time_in_proportion(part):
+    start = time.process_time()
+    blocks("<p>" + part * 100_000)
+    assert time.process_time() - start < 5
+
+
+def test_tables_without_rows_and_clashing_columns(spark):
+    kind = "page_id long, url string, html string, host string, page string, text string"
+    assert extract(spark.createDataFrame([], kind)).collect() == []
+    rows = [(1, None, "<article>one", "h", "p", "t")] * 2 + [(2, None, "<p>" + "long text " * 300_000, None, None, None)]
+    found = sorted((r.page_id, r.text) for r in extract(spark.createDataFrame(rows, kind)).collect())
+    assert found == [(1, "one"), (1, "one"), (2, ("long text " * 300_000).strip())]
