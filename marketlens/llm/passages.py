@@ -1,8 +1,9 @@
 """Removing passages that a document shares with an earlier one.
 
-Runs of words that begin with the same smallest word triple (the minimiser)
-travel together: neighbouring windows mostly share theirs, so a run holds
-several windows and the text travels about three times, not thirteen.
+The minimiser of a window is its smallest group of ``PART`` words, by hash.
+Neighbouring windows mostly share theirs and travel as one run of words. Equal
+windows have equal minimisers, so first the minimisers alone are compared, and
+only runs whose minimiser stands in several documents travel.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import read_table, text_slices, texts
-from marketlens.llm.words import Words, window_hashes
+from marketlens.llm.words import Words, mixed, window_hashes
 
 #: Words in a window and in a minimiser.
-WINDOW, PART = 13, 3
+WINDOW, PART = 13, 5
 RUNS = "minimiser long, doc_id long, mark long, start long, words string"
 
 
@@ -31,23 +33,47 @@ def sliding_least(x: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring windows with one minimiser: it, and their first and last word."""
+    if len(words.doc) < WINDOW:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    least = sliding_least(window_hashes(words.hashes(), PART), WINDOW - PART + 1)
+    whole = words.doc[: len(least)] == words.doc[WINDOW - 1 :]
+    new = whole.copy()
+    new[1:] &= ~whole[:-1] | (least[1:] != least[:-1]) | (words.doc[1 : len(least)] != words.doc[: len(least) - 1])
+    ends = whole.copy()
+    ends[:-1] &= ~whole[1:] | new[1:]
+    first = np.flatnonzero(new)
+    return least[first].view(np.int64), first, np.flatnonzero(ends) + WINDOW - 1
+
+
+def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct minimisers of each document."""
+    for batch in text_slices(batches, most=1_000_000):
+        words = Words(pa.array(texts(batch), pa.large_string()))
+        least, first, _ = runs(words)
+        rows = words.doc[first]
+        order = np.lexsort((least, rows))
+        least, rows = least[order], rows[order]
+        new = np.ones(len(rows), bool)
+        new[1:] = (rows[1:] != rows[:-1]) | (least[1:] != least[:-1])
+        ids = (batch.column(c).take(pa.array(rows[new])) for c in ("doc_id", "mark"))
+        yield pa.RecordBatch.from_arrays([pa.array(least[new]), *ids], ["minimiser", "doc_id", "mark"])
+
+
 def packed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbouring windows with one minimiser, as one text."""
+    """The runs with a minimiser that other documents have too, as texts."""
     for batch in text_slices(batches, most=1_000_000):
         words = Words(pa.array(texts(batch), pa.large_string()))
-        if len(words.doc) < WINDOW:
-            continue
-        least = sliding_least(window_hashes(words.hashes(), PART), WINDOW - PART + 1)
-        whole = words.doc[: len(least)] == words.doc[WINDOW - 1 :]
-        new = whole.copy()
-        new[1:] &= ~whole[:-1] | (least[1:] != least[:-1]) | (words.doc[1 : len(least)] != words.doc[: len(least) - 1])
-        ends = whole.copy()
-        ends[:-1] &= ~whole[1:] | new[1:]
-        first, last = np.flatnonzero(new), np.flatnonzero(ends) + WINDOW - 1
+        least, first, last = runs(words)
+        lists = batch.column("shared")
+        place = mixed(np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy()).astype(np.uint64)) ^ lists.flatten().to_numpy().view(np.uint64)
+        chosen = np.isin(mixed(words.doc[first].astype(np.uint64)) ^ least.view(np.uint64), place)
+        least, first, last = least[chosen], first[chosen], last[chosen]
         data, rows = words.data.tobytes(), words.doc[first]
         bodies = [data[a:b] for a, b in zip(words.begin[first].tolist(), words.end[last].tolist())]
         ids = (batch.column(c).take(pa.array(rows)) for c in ("doc_id", "mark"))
-        yield pa.RecordBatch.from_arrays([pa.array(least[first].view(np.int64)), *ids, pa.array(first - words.first[rows]), pa.array(bodies, pa.binary()).cast(pa.string())], ["minimiser", "doc_id", "mark", "start", "words"])
+        yield pa.RecordBatch.from_arrays([pa.array(least), *ids, pa.array(first - words.first[rows]), pa.array(bodies, pa.binary()).cast(pa.string())], ["minimiser", "doc_id", "mark", "start", "words"])
 
 
 def repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,13 +120,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     stands in a document with a smaller id.
 
     Null texts have no words; rows without an id are left out; repeated rows
-    don't remove each other. Windows are told apart by 64-bit hashes within
+    don't remove each other. A text of any length is taken whole, in one batch of
+    its own if it is long. Windows are told apart by 64-bit hashes within
     their minimiser's group.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("mark"), text.alias("text"))
-    runs = rows.mapInArrow(packed_runs, RUNS).repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
-    covered = runs.mapInArrow(repeated_runs, "doc_id long, mark long, a long, b long")
+    same = Window.partitionBy("minimiser")
+    found = rows.mapInArrow(minimisers, "minimiser long, doc_id long, mark long")
+    found = found.select("*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high")).where("low < high")
+    shared = found.groupBy("doc_id", "mark").agg(F.collect_set("minimiser").alias("shared"))
+    near = rows.join(shared, ["doc_id", "mark"])
+    packed = near.mapInArrow(packed_runs, RUNS).repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
+    covered = packed.mapInArrow(repeated_runs, "doc_id long, mark long, a long, b long")
     covered = covered.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("a", "b")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

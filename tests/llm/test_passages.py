@@ -31,3 +31,10 @@ def test_removes_what_comparing_all_windows_removes(spark):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string, cuts int")).count() == 0
+
+
+def test_very_long_and_repeated_texts(spark):
+    long = " ".join(str(i) for i in range(300_000))
+    rows = [(1, "start " + long), (2, long + " end"), (2, long + " end"), (3, " ".join(str(i) for i in range(5000, 5013))), (None, long)]
+    found = sorted((r.doc_id, r.n_words, r.n_removed, r.kept[-3:]) for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == [(1, 300_001, 0, "999"), (2, 300_001, 300_000, "end"), (2, 300_001, 300_000, "end"), (3, 13, 13, "")]
