@@ -3,6 +3,7 @@ and tables stored between steps in the folder that all executors share."""
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Iterator
@@ -79,7 +80,16 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: i
             total += n
         if start < len(sizes):
             yield batch.slice(start)
-    pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: the worker goes on to other tasks,
+    and what it keeps counts against its executor. Only glibc needs the second call."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
