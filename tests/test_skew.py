@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 import marketlens.plans as plans
 from marketlens.plans import analyses, bi, clean
-from marketlens.sources.schemas import SOURCE_TABLES
 from marketlens.sources.tables import SourceTables
-from tests.compare import assert_same, duckdb_over
+from tests.compare import TABLES, assert_same, duckdb_over
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -37,7 +36,7 @@ def skewed(spark, data_dir, scratch):
     folder = tempfile.mkdtemp(prefix="skewed-", dir=scratch)
     third = (F.abs(F.xxhash64("order_id", "order_item_id")) % 3) == 0
     hot_seller = t.sellers().agg(F.min("seller_id")).first()[0]
-    for name in SOURCE_TABLES:
+    for name in TABLES:
         df = t[name]
         if name == "order_items":
             df = df.withColumn("seller_id", F.when(third, F.lit(hot_seller)).otherwise(F.col("seller_id")))
