@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from decimal import Decimal
 
 import pytest
 
@@ -31,3 +32,7 @@ def shop(spark, scratch):
 
 def test_items_of_valid_orders_only(spark, shop):
     assert [(r.order_id, r.product_category) for r in bi.order_items_enriched(spark, shop).collect()] == [("good", "unknown")]
+
+
+def test_payments_of_valid_orders_only(spark, shop):
+    assert [tuple(r) for r in bi.payments_per_order(spark, shop).collect()] == [("good", Decimal("11.00"))]
