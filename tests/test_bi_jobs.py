@@ -36,3 +36,7 @@ def test_items_of_valid_orders_only(spark, shop):
 
 def test_payments_of_valid_orders_only(spark, shop):
     assert [tuple(r) for r in bi.payments_per_order(spark, shop).collect()] == [("good", Decimal("11.00"))]
+
+
+def test_payment_types_of_valid_orders_only(spark, shop):
+    assert [(r.payment_type, r.txn_count) for r in bi.payment_mix(spark, shop).collect()] == [("voucher", 2)]
