@@ -40,3 +40,7 @@ def test_payments_of_valid_orders_only(spark, shop):
 
 def test_payment_types_of_valid_orders_only(spark, shop):
     assert [(r.payment_type, r.txn_count) for r in bi.payment_mix(spark, shop).collect()] == [("voucher", 2)]
+
+
+def test_key_counts(spark, shop):
+    assert [tuple(r) for r in bi.bi_key_counts(spark, shop).collect()] == [(1, 1, 0, 1)]
