@@ -44,3 +44,7 @@ def test_payment_types_of_valid_orders_only(spark, shop):
 
 def test_key_counts(spark, shop):
     assert [tuple(r) for r in bi.bi_key_counts(spark, shop).collect()] == [(1, 1, 0, 1)]
+
+
+def test_no_item_lacks_a_category(spark, shop):
+    assert bi.null_category_probe(spark, shop).collect() == []
