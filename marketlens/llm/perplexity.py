@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlens.llm.common import keep_documents, read_table, stored, text_slices, texts, with_ids
 from marketlens.llm.words import BLANK, Words, mixed, window_hashes
@@ -15,13 +16,19 @@ from marketlens.llm.words import BLANK, Words, mixed, window_hashes
 MARKS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Width of a language's band around its median, in robust deviations.
 SPREAD = 3.5
-#: Bytes of text whose words are counted in one part, on average.
-PART = 16_000_000
-#: A block of texts travels as one row for each part: its distinct ``words``
-#: in order, how many words came before each (``n_before``) and their hashes,
-#: in how many texts it stands (``n_texts``), which, and how many times.
-COUNTS = ["words", "n_before", "before", "n_texts", "places", "times"]
-SCORES = "block long, lang string, part long, pairs long, marks binary, places binary, sums binary, n binary"
+#: Bytes of text whose word pairs are counted in one part, on average, and the
+#: parts that share the pairs after one word, so that no task has all of "the".
+PART, SHARED = 16_000_000, 16
+#: A block of texts travels as one row for each part: the words ``before``
+#: others in order, how many pairs each begins (``n_pairs``) and their second
+#: ``words``, in how many texts a pair stands (``n_texts``), which (``places``),
+#: and how many ``times``; with the bytes that each number takes.
+COUNTS = {"before": 5, "n_pairs": 4, "words": 5, "n_texts": 4, "places": 2, "times": 4}
+BLOCKS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("part", pa.int64()), ("n", pa.int64()), ("half", pa.int64()), ("marks", pa.binary()), *((c, pa.binary()) for c in COUNTS)])
+#: What parts tell and learn about words, in the order of their hashes; ``home``
+#: is the group that adds up a word's numbers from all parts.
+FACTS = pa.schema([("lang", pa.string()), ("home", pa.int64()), ("part", pa.int64()), ("words", pa.binary()), ("numbers", pa.binary()), ("totals", pa.list_(pa.int64()))])
+SCORES = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("marks", pa.binary()), ("sums", pa.binary())])
 
 
 def language(column: str = "lang") -> F.Column:
@@ -29,16 +36,23 @@ def language(column: str = "lang") -> F.Column:
     return F.regexp_extract(F.lower(F.coalesce(F.col(column).cast("string"), F.lit(""))), "^([a-z]{2})", 1)
 
 
-def distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs in order, and how often each occurs."""
-    order = np.lexsort((b, a))
-    a, b = a[order], b[order]
-    at = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-    return a[at], b[at], np.diff(np.append(at, len(a)))
+def pressed(numbers: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of whole numbers: all first bytes, all second ones
+    and so on, as these compress better."""
+    data = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True) if data else b""
+
+
+def expanded(data: bytes, width: int) -> np.ndarray:
+    """The numbers that ``pressed`` was given."""
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True) if data else b""
+    out = np.zeros((len(raw) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(raw, np.uint8).reshape(width, -1).T
+    return out.view("<u8").ravel().astype(np.int64)
 
 
 def word_counts(parts: dict[str, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Word pairs and words of each block of texts, dealt out by the word's hash."""
+    """Word pairs of each block of texts, dealt out by their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in text_slices(batches, most=3_000_000):
@@ -50,81 +64,176 @@ def word_counts(parts: dict[str, int]) -> Callable[[Iterator[pa.RecordBatch]], I
 
 def block_counts(batch: pa.RecordBatch, parts: dict[str, int]) -> Iterator[pa.RecordBatch]:
     words = Words(pa.array(texts(batch), pa.large_string()))
-    hashes = words.hashes()
-    # 40 bits tell apart the words before one word; a text's first has none.
-    before = np.concatenate([[np.uint64(0)], hashes[:-1] >> np.uint64(24)])[: len(hashes)]
+    # 40 bits tell words apart; 0 stands before a text's first.
+    hashes = np.maximum(words.hashes() >> np.uint64(24), np.uint64(1)).astype(np.int64)
+    before = np.concatenate([[0], hashes[:-1]])[: len(hashes)]
     before[words.first[:-1][np.diff(words.first) > 0]] = 0
     langs, marks = np.array(batch.column("lang").to_pylist(), object), batch.column("mark").to_numpy()
+    second = batch.column("text_mark").to_numpy() >> 62 & 1
     for lang in sorted(set(langs.tolist())):
         rows = np.flatnonzero(langs == lang)
+        rows = rows[np.argsort(second[rows], kind="stable")]
         own = np.flatnonzero((langs == lang)[words.doc])
         if not len(own):
             continue
-        found, word = np.unique(hashes[own], return_inverse=True)
-        pair, left, _ = distinct(word, before[own])
-        entry, place, times = distinct(word, np.searchsorted(rows, words.doc[own]))
-        n_before, n_texts = np.bincount(pair), np.bincount(entry)
-        part = (found >> np.uint64(32)) * np.uint64(parts[lang]) >> np.uint64(32)
-        cuts = np.append(np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1))), len(part))
-        lefts, entries = (np.concatenate([[0], np.cumsum(n)]) for n in (n_before, n_texts))
+        places = np.zeros(len(langs), np.int64)
+        places[rows] = np.arange(len(rows))
+        known, at = np.unique(np.concatenate([before[own], hashes[own]]), return_inverse=True)
+        entries, times = np.unique((at[: len(own)] * len(known) + at[len(own) :]) * len(rows) + places[words.doc[own]], return_counts=True)
+        pair, place = np.divmod(entries, len(rows))
+        first = np.flatnonzero(np.diff(pair, prepend=-1))
+        n_texts = np.diff(np.append(first, len(pair)))
+        left, right = (known[x] for x in np.divmod(pair[first], len(known)))
+        part = ((left * parts[lang] >> 40) + right % SHARED) % parts[lang]
         # The same for equal texts, so that a repeated task gives the same block.
         block = int(mixed(marks[rows].view(np.uint64) + np.arange(len(rows), dtype=np.uint64)).sum().view(np.int64))
+        pairs, entries = np.argsort(part, kind="stable"), np.argsort(np.repeat(part, n_texts), kind="stable")
+        ends, out = np.cumsum(np.bincount(part)), []
+        last = np.cumsum(np.bincount(part, n_texts)).astype(np.int64)
+        for k in np.unique(part).tolist():
+            i, j = (x[(e[k - 1] if k else 0) : e[k]] for x, e in ((pairs, ends), (entries, last)))
+            heads = np.flatnonzero(np.diff(left[i], prepend=-1))
+            arrays = [left[i][heads], np.diff(np.append(heads, len(i))), right[i], n_texts[i], place[j], times[j]]
+            out.append({"block": block, "lang": lang, "part": k, "n": len(rows), "half": int((second[rows] == 0).sum()), "marks": None if out else marks[rows].tobytes()} | {c: pressed(x, COUNTS[c]) for c, x in zip(COUNTS, arrays)})
+        yield pa.RecordBatch.from_pylist(out, BLOCKS)
+
+
+class Pairs:
+    """The distinct word pairs of a part: positions ``left`` and ``right`` of
+    their words in ``known``, and ``counts`` in each half of the texts. ``pair``,
+    ``second``, ``places`` and ``times`` say which pairs stand in which texts,
+    one block of ``rows`` after another."""
+
+    def __init__(self, table: pa.Table):
+        self.rows = table.to_pylist()
+        found = {c: [expanded(r[c], width) for r in self.rows] for c, width in COUNTS.items()}
+        self.sizes = [len(x) for x in found["places"]]
+        self.second = np.concatenate([x >= r["half"] for x, r in zip(found["places"], self.rows)])
+        before, n_pairs, words, n_texts, self.places, self.times = (np.concatenate(found.pop(c)) for c in COUNTS)
+        self.known, at = np.unique(np.concatenate([np.repeat(before, n_pairs), words]), return_inverse=True)
+        pairs, pair = np.unique(at[: len(words)] * len(self.known) + at[len(words) :], return_inverse=True)
+        self.left, self.right = np.divmod(pairs, len(self.known))
+        self.pair = np.repeat(pair, n_texts)
+        self.counts = [np.bincount(self.pair, self.times * (self.second == half), len(pairs)).astype(np.int64) for half in (0, 1)]
+
+
+def levels(counts: np.ndarray) -> list[int]:
+    """How many counts are 1, 2, 3 and 4."""
+    return [int((counts == i).sum()) for i in range(1, 5)]
+
+
+def part_facts(homes: dict[str, int]) -> Callable[[pa.Table], pa.Table]:
+    """For each half of the texts and each word of a part: how often it stands
+    before another, before how many once, twice and more often, and after how
+    many different words. The part's ``levels`` go to one home."""
+
+    def run(table: pa.Table) -> pa.Table:
+        found = Pairs(table)
+        lang, part, size = found.rows[0]["lang"], found.rows[0]["part"], len(found.known)
+        numbers = [np.bincount(at, x, size) for c in found.counts for at, x in ((found.left, c), (found.left, c == 1), (found.left, c == 2), (found.left, c > 2), (found.right, c > 0))]
+        cuts = np.searchsorted(found.known * homes[lang] >> 40, np.arange(homes[lang] + 1))
+        totals = [n for c in found.counts for n in levels(c)]
         out = []
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            i, j = slice(lefts[a], lefts[b]), slice(entries[a], entries[b])
-            arrays = [found[a:b], n_before[a:b].astype(np.uint32), left[i].view(np.uint8).reshape(-1, 8)[:, :5], n_texts[a:b].astype(np.uint32), place[j].astype(np.uint16), times[j].astype(np.uint32)]
-            out.append({"block": block, "lang": lang, "part": int(part[a]), "marks": None if out else marks[rows].tobytes()} | {k: x.tobytes() for k, x in zip(COUNTS, arrays)})
-        yield pa.RecordBatch.from_pylist(out, pa.schema([("block", pa.int64()), ("lang", pa.string()), ("part", pa.int64()), *((c, pa.binary()) for c in ("marks", *COUNTS))]))
+        for home, (i, j) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
+            mine = home == part % homes[lang]
+            if i < j or mine:
+                out.append({"lang": lang, "home": home, "part": part, "words": pressed(found.known[i:j], 5), "numbers": pressed(np.concatenate([x[i:j] for x in numbers]), 5), "totals": totals if mine else [0] * 8})
+        return pa.Table.from_pylist(out, FACTS)
 
+    return run
 
-def part_scores(table: pa.Table) -> pa.Table:
-    """For each block, what the words of one part add to its texts: the sum of
-    log counts of distinct words before them, and how many words they are."""
-    rows = table.to_pylist()
 
-    def joined(column: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(r[column] for r in rows), kind)
+def whole_facts(parts: dict[str, int]) -> Callable[[pa.Table], pa.Table]:
+    """The same numbers added up over all parts, for each part's words; and for
+    every part what this home adds to the language's totals: ``levels`` of pairs,
+    and for each half the words, their different predecessors and ``levels`` of these."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        words = [expanded(r["words"], 5) for r in rows]
+        known, at = np.unique(np.concatenate(words), return_inverse=True)
+        numbers = np.concatenate([expanded(r["numbers"], 5).reshape(10, -1) for r in rows], axis=1)
+        sums = np.stack([np.bincount(at, x, len(known)) for x in numbers]).astype(np.int64)
+        totals = np.sum([r["totals"] for r in rows], axis=0).tolist()
+        for after in (sums[4], sums[9]):
+            totals += [int((after > 0).sum()), int(after.sum()), *levels(after)]
+        ends = np.cumsum([len(x) for x in words]).tolist()
+        asked = {r["part"]: pressed(sums[:, at[end - len(x) : end]].ravel(), 5) for r, x, end in zip(rows, words, ends)}
+        return pa.Table.from_pylist([{"lang": rows[0]["lang"], "home": rows[0]["home"], "part": k, "numbers": asked.get(k, b""), "totals": totals} for k in range(parts[rows[0]["lang"]])], FACTS)
 
-    found, word = np.unique(joined("words", np.uint64), return_inverse=True)
-    before = np.zeros((sum(len(r["before"]) for r in rows) // 5, 8), np.uint8)
-    before[:, :5] = joined("before", np.uint8).reshape(-1, 5)
-    pair, _, _ = distinct(np.repeat(word, joined("n_before", np.uint32)), before.view(np.uint64).ravel())
-    logs, out, at = np.log(np.bincount(pair, minlength=len(found))), [], 0
-    for r in rows:
-        n_texts = np.frombuffer(r["n_texts"], np.uint32)
-        places, times = np.frombuffer(r["places"], np.uint16), np.frombuffer(r["times"], np.uint32)
-        n, sums = np.bincount(places, times), np.bincount(places, times * np.repeat(logs[word[at : at + len(n_texts)]], n_texts))
-        at += len(n_texts)
-        seen = np.flatnonzero(n)
-        out.append({k: r[k] for k in ("block", "lang", "part", "marks")} | {"pairs": len(pair), "places": seen.astype(np.uint16).tobytes(), "sums": sums[seen].astype(np.float32).tobytes(), "n": n[seen].astype(np.uint32).tobytes()})
-    return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("lang", pa.string()), ("part", pa.int64()), ("pairs", pa.int64()), *((c, pa.binary()) for c in ("marks", "places", "sums", "n"))]))
+    return run
+
+
+def discounts(n: list[int]) -> np.ndarray:
+    """What modified Kneser-Ney smoothing takes off counts of 0, 1, 2 and more,
+    given their ``levels``. Where these are too few to tell, fixed values."""
+    if all(n):
+        y = n[0] / (n[0] + 2 * n[1])
+        found = [i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3)]
+        if min(found) > 0:
+            return np.array([0, *found])
+    return np.array([0, 0.5, 1, 1.5])
+
+
+def pair_logs(found: Pairs, half: int, numbers: np.ndarray, pairs: list[int], totals: list[int]) -> np.ndarray:
+    """Log probability of each pair's second word after its first, under the
+    model of one half of the texts."""
+    n_before, once, twice, more, after = numbers
+    n_words, n_pairs, *n = totals
+    less = discounts(n)
+    # Any word that the model doesn't know counts as one more word.
+    spare = less[1:] @ [n[0], n[1], n_words - n[0] - n[1]] / (n_words + 1)
+    alone = (after - less[np.minimum(after, 3)] + spare) / n_pairs if n_pairs else np.ones(len(after))
+    less, count = discounts(pairs), found.counts[half]
+    spare = less[1] * once + less[2] * twice + less[3] * more
+    seen, alone = n_before[found.left], alone[found.right]
+    return np.log(np.where(seen > 0, (count - less[np.minimum(count, 3)] + spare[found.left] * alone) / np.maximum(seen, 1), alone))
+
+
+def part_scores(blocks: pa.Table, facts: pa.Table) -> pa.Table:
+    """For each block, the log probabilities that one part's pairs add to its texts."""
+    if not len(blocks):
+        return SCORES.empty_table()
+    found, answers = Pairs(blocks), sorted(facts.to_pylist(), key=lambda r: r["home"])
+    numbers = np.concatenate([expanded(r["numbers"], 5).reshape(10, -1) for r in answers], axis=1)
+    totals = np.sum([r["totals"] for r in answers], axis=0).tolist()
+    first, second = (pair_logs(found, i, numbers[5 * i : 5 * i + 5], totals[4 * i : 4 * i + 4], totals[8 + 6 * i : 14 + 6 * i]) for i in (0, 1))
+    logs = np.where(found.second, first[found.pair], second[found.pair]) * found.times
+    out, start = [], 0
+    for r, size in zip(found.rows, found.sizes):
+        sums = np.bincount(found.places[start : start + size], logs[start : start + size], r["n"])
+        out.append({"block": r["block"], "part": r["part"], "marks": r["marks"], "sums": sums.astype(np.float32).tobytes()})
+        start += size
+    return pa.Table.from_pylist(out, SCORES)
 
 
 def block_scores(table: pa.Table) -> pa.Table:
-    """Mean log count of each text of a block, from all its parts."""
+    """Log probability of each text of a block, from all its parts."""
     rows = table.to_pylist()
     marks = np.frombuffer(next(r["marks"] for r in rows if r["marks"]), np.int64)
-    places, sums, n = (np.frombuffer(b"".join(r[c] for r in rows), k) for c, k in (("places", np.uint16), ("sums", np.float32), ("n", np.uint32)))
-    total = np.bincount(places, n, len(marks))
-    return pa.table({"lang": pa.array([rows[0]["lang"]] * len(marks), pa.string()), "mark": marks, "mean_log": np.bincount(places, sums, len(marks)) / np.maximum(total, 1)})
+    parts = {r["part"]: np.frombuffer(r["sums"], np.float32) for r in rows}  # once, should equal blocks meet
+    sums = np.zeros(len(marks))
+    for part in sorted(parts):
+        sums += parts[part]
+    return pa.table({"mark": marks, "log_probability": sums})
 
 
-def perplexities(rows: DataFrame) -> DataFrame:
-    """``mark`` and ``log_perplexity`` of each text with words, under a model
-    of its language from the word pairs of all texts.
+def log_probabilities(rows: DataFrame) -> DataFrame:
+    """``mark`` and ``log_probability`` of each text with words, under a model of
+    word pairs in its language with interpolated modified Kneser-Ney smoothing.
 
-    A word's probability is its Kneser-Ney continuation probability: the share
-    of the language's distinct word pairs that end in it. Copies of a text
-    hold the same pairs, so they don't make its words likelier."""
+    Texts fall into two halves by their hash, and each half is judged by the
+    model of the other. So no text, nor a copy of it, makes its own words likely.
+    """
     sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()  # at most 677
     parts = {r["lang"]: 1 + (r["n"] or 0) // PART for r in sizes}
-    kinds = "block long, lang string, part long, marks binary, " + ", ".join(f"{c} binary" for c in COUNTS)
-    scores = stored(rows.mapInArrow(word_counts(parts), kinds).groupBy("lang", "part").applyInArrow(part_scores, SCORES), "word-scores")
-    pairs = scores.select("lang", "part", "pairs").distinct().groupBy("lang").agg(F.sum("pairs").alias("pairs"))
-    means = scores.groupBy("block", "lang").applyInArrow(block_scores, "lang string, mark long, mean_log double")
-    # One row for each two-letter code: at most 677.
-    found = means.join(F.broadcast(pairs), "lang").select("mark", (F.log("pairs") - F.col("mean_log")).alias("log_perplexity"))
-    return found.groupBy("mark").agg(F.max("log_perplexity").alias("log_perplexity"))
+    homes = {lang: 1 + n // 8 for lang, n in parts.items()}
+    blocks = rows.mapInArrow(word_counts(parts), from_arrow_schema(BLOCKS))
+    dealt = blocks.groupBy("lang", "part")
+    facts = dealt.applyInArrow(part_facts(homes), from_arrow_schema(FACTS)).groupBy("lang", "home").applyInArrow(whole_facts(parts), from_arrow_schema(FACTS))
+    scores = dealt.cogroup(facts.groupBy("lang", "part")).applyInArrow(part_scores, from_arrow_schema(SCORES))
+    found = scores.groupBy("block").applyInArrow(block_scores, "mark long, log_probability double")
+    return found.groupBy("mark").agg(F.max("log_probability").alias("log_probability"))
 
 
 def statistics(words: Words, bodies: list[str]) -> dict[str, np.ndarray]:
@@ -183,7 +292,7 @@ def judge(docs: DataFrame) -> DataFrame:
 
     measured = rows.where("doc_id is not null").mapInArrow(run, f"doc_id long, lang string, mark long, text_mark long, {', '.join(f'{x} long' for x in names)}")
     # Texts without words have no perplexity.
-    measured = measured.join(perplexities(rows), "mark", "left").drop("mark").fillna(0.0, ["log_perplexity"])
+    measured = measured.join(log_probabilities(rows), "mark", "left").withColumn("log_perplexity", F.expr("coalesce(-log_probability / nullif(n_words, 0), 0)")).drop("mark", "log_probability")
     measured = stored(measured.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")), "quality")
     thirds = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
     bands = measured.where("not base_failed").groupBy("lang").agg(thirds.alias("q"))
