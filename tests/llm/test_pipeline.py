@@ -39,3 +39,20 @@ def test_each_stage_keeps_clean_documents(spark):
     masked = step("PII", apart)
     assert masked.count() == apart.count() and masked.where("text like '%<email>%' and text not like '%ann@%'").count() == 1
     assert step("packing", masked).select("doc_id").distinct().count() == masked.select("doc_id").distinct().count()
+
+
+def test_quality_rules_reject_words_in_no_order(spark):
+    """Made-up words, each followed by one of three others; then some such texts shuffled."""
+    rng = random.Random(4)
+    follows = [rng.sample(range(300), 3) for _ in range(300)]
+    texts = []
+    for _ in range(150):
+        word, text = rng.randrange(300), []
+        for _ in range(120):
+            text.append(f"w{word}")
+            word = rng.choice(follows[word])
+        texts.append(text)
+    rows = [(i, " ".join(t), "en") for i, t in enumerate(texts)] + [(1000 + i, " ".join(rng.sample(t, len(t))), "en") for i, t in enumerate(texts[:6])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = [r.doc_id for r in corpus_pipeline.quality_rules(spark, docs, "").collect()]
+    assert len(kept) >= 140 and max(kept) < 1000
