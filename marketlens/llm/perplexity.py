@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketlens.llm.common import keep_documents, read_table, stored, text_slices, texts, with_ids
+from marketlens.llm.common import keep_documents, read_table, release_memory, stored, text_slices, texts, with_ids
 from marketlens.llm.words import BLANK, Words, mixed, window_hashes
 
 MARKS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -18,7 +18,7 @@ MARKS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 SPREAD = 3.5
 #: Bytes of text whose word pairs are counted in one part, on average, and the
 #: parts that share the pairs after one word, so that no task has all of "the".
-PART, SHARED = 16_000_000, 16
+PART, SHARED = 8_000_000, 16
 #: A block of texts travels as one row for each part: the words ``before``
 #: others in order, how many pairs each begins (``n_pairs``) and their second
 #: ``words``, in how many texts a pair stands (``n_texts``), which (``places``),
@@ -105,6 +105,7 @@ class Pairs:
     one block of ``rows`` after another."""
 
     def __init__(self, table: pa.Table):
+        release_memory()  # of the part before
         self.rows = table.to_pylist()
         found = {c: [expanded(r[c], width) for r in self.rows] for c, width in COUNTS.items()}
         self.sizes = [len(x) for x in found["places"]]
