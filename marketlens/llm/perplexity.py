@@ -17,13 +17,17 @@ MARKS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Width of a language's band around its median, in robust deviations.
 SPREAD = 3.5
 #: Bytes of text whose word pairs are counted in one part, on average, and the
-#: parts that share the pairs after one word, so that no task has all of "the".
-PART, SHARED = 8_000_000, 16
+#: largest share of a part that one word's pairs should take: those of a frequent
+#: word are spread over more parts, so that no task has all of "the".
+PART, SHARE = 8_000_000, 1 / 16
+#: Frequent words travel as two-byte codes, the others as hashes. The codes are
+#: chosen by counting about so many bytes of text; no result depends on them.
+CODES, COUNTED = (1 << 16) - 1, 32_000_000
 #: A block of texts travels as one row for each part: the words ``before``
 #: others in order, how many pairs each begins (``n_pairs``) and their second
 #: ``words``, in how many texts a pair stands (``n_texts``), which (``places``),
-#: and how many ``times``; with the bytes that each number takes.
-COUNTS = {"before": 5, "n_pairs": 4, "words": 5, "n_texts": 4, "places": 2, "times": 4}
+#: and how many ``times``; with the bytes that each number takes (0: see ``Codes``).
+COUNTS = {"before": 0, "n_pairs": 4, "words": 0, "n_texts": 4, "places": 2, "times": 4}
 BLOCKS = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("part", pa.int64()), ("n", pa.int64()), ("half", pa.int64()), ("marks", pa.binary()), *((c, pa.binary()) for c in COUNTS)])
 #: What parts tell and learn about words, in the order of their hashes; ``home``
 #: is the group that adds up a word's numbers from all parts.
@@ -51,21 +55,89 @@ def expanded(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel().astype(np.int64)
 
 
-def word_counts(parts: dict[str, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def word_keys(words: Words) -> np.ndarray:
+    """40 bits that tell words apart; 0 is left for what stands before a text's first."""
+    return np.maximum(words.hashes() >> np.uint64(24), np.uint64(1)).astype(np.int64)
+
+
+class Codes:
+    """Short codes of frequent words.
+
+    keys: frequent words, the most frequent first.
+    shares: the part that each has in all words.
+    """
+
+    def __init__(self, keys: np.ndarray, shares: np.ndarray):
+        self.order = np.argsort(keys)
+        self.keys, self.sorted, self.shares = np.append(0, keys), keys[self.order], np.append(0, shares)
+
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """Each word's code, from 1; 0 for a word without one."""
+        if not len(self.order):
+            return np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.sorted, words), len(self.order) - 1)
+        return np.where(self.sorted[at] == words, self.order[at] + 1, 0)
+
+    def spread(self, code: np.ndarray, parts: int) -> np.ndarray:
+        """Over how many of all ``parts`` the pairs after each word go."""
+        return 1 + (self.shares[code] * parts / SHARE).astype(np.int64)
+
+    def pressed(self, words: np.ndarray, ordered: bool = False) -> bytes:
+        """The codes, then the words without one. Where the codes are in order, the
+        steps between them take less."""
+        codes = self.find(words)
+        first = pressed(np.diff(codes, prepend=0) & 0xFFFF if ordered else codes, 2)
+        return len(first).to_bytes(8, "little") + first + pressed_steps(words[codes == 0])
+
+    def expanded(self, data: bytes, ordered: bool = False) -> np.ndarray:
+        size = 8 + int.from_bytes(data[:8], "little")
+        codes = expanded(data[8:size], 2)
+        codes = np.cumsum(codes) & 0xFFFF if ordered else codes
+        out = self.keys[codes]
+        out[codes == 0] = expanded_steps(data[size:])
+        return out
+
+
+def pressed_steps(words: np.ndarray) -> bytes:
+    """Words as the steps between them, which are small where words are in order."""
+    return pressed(np.diff(words, prepend=0) & (1 << 40) - 1, 5)
+
+
+def expanded_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(expanded(data, 5)) & (1 << 40) - 1
+
+
+def frequent_words(rows: DataFrame, size: int) -> Codes:
+    """Codes for the words of ``rows``, whose texts have ``size`` bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = Words(pa.array(texts(batch), pa.large_string()))
+            starts = np.zeros(int((np.diff(words.first) > 0).sum()), np.int64)
+            keys, times = np.unique(np.concatenate([word_keys(words), starts]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], ["key", "times"])
+
+    chosen = rows.where(F.pmod("text_mark", F.lit(1 + size // COUNTED)) == 0).select("text")
+    counted = chosen.mapInArrow(run, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    found = counted.orderBy(F.desc("times"), "key").limit(CODES).toArrow()
+    times = found["times"].to_numpy()
+    return Codes(found["key"].to_numpy(), times / max(times.sum(), 1))
+
+
+def word_counts(parts: dict[str, int], codes: Codes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Word pairs of each block of texts, dealt out by their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in text_slices(batches, most=3_000_000):
             for start in range(0, len(whole), 1 << 16):  # places have two bytes
-                yield from block_counts(whole.slice(start, 1 << 16), parts)
+                yield from block_counts(whole.slice(start, 1 << 16), parts, codes)
 
     return run
 
 
-def block_counts(batch: pa.RecordBatch, parts: dict[str, int]) -> Iterator[pa.RecordBatch]:
+def block_counts(batch: pa.RecordBatch, parts: dict[str, int], codes: Codes) -> Iterator[pa.RecordBatch]:
     words = Words(pa.array(texts(batch), pa.large_string()))
-    # 40 bits tell words apart; 0 stands before a text's first.
-    hashes = np.maximum(words.hashes() >> np.uint64(24), np.uint64(1)).astype(np.int64)
+    hashes = word_keys(words)
     before = np.concatenate([[0], hashes[:-1]])[: len(hashes)]
     before[words.first[:-1][np.diff(words.first) > 0]] = 0
     langs, marks = np.array(batch.column("lang").to_pylist(), object), batch.column("mark").to_numpy()
@@ -84,17 +156,20 @@ def block_counts(batch: pa.RecordBatch, parts: dict[str, int]) -> Iterator[pa.Re
         first = np.flatnonzero(np.diff(pair, prepend=-1))
         n_texts = np.diff(np.append(first, len(pair)))
         left, right = (known[x] for x in np.divmod(pair[first], len(known)))
-        part = ((left * parts[lang] >> 40) + right % SHARED) % parts[lang]
+        code = codes.find(left)
+        part = ((left * parts[lang] >> 40) + right % codes.spread(code, sum(parts.values()))) % parts[lang]
         # The same for equal texts, so that a repeated task gives the same block.
         block = int(mixed(marks[rows].view(np.uint64) + np.arange(len(rows), dtype=np.uint64)).sum().view(np.int64))
-        pairs, entries = np.argsort(part, kind="stable"), np.argsort(np.repeat(part, n_texts), kind="stable")
+        pairs = np.lexsort((left, code, code == 0, part))
+        ends = np.cumsum(n_texts[pairs])
+        entries = np.arange(len(place)) + np.repeat(first[pairs] - ends + n_texts[pairs], n_texts[pairs])
         ends, out = np.cumsum(np.bincount(part)), []
         last = np.cumsum(np.bincount(part, n_texts)).astype(np.int64)
         for k in np.unique(part).tolist():
             i, j = (x[(e[k - 1] if k else 0) : e[k]] for x, e in ((pairs, ends), (entries, last)))
             heads = np.flatnonzero(np.diff(left[i], prepend=-1))
             arrays = [left[i][heads], np.diff(np.append(heads, len(i))), right[i], n_texts[i], place[j], times[j]]
-            out.append({"block": block, "lang": lang, "part": k, "n": len(rows), "half": int((second[rows] == 0).sum()), "marks": None if out else marks[rows].tobytes()} | {c: pressed(x, COUNTS[c]) for c, x in zip(COUNTS, arrays)})
+            out.append({"block": block, "lang": lang, "part": k, "n": len(rows), "half": int((second[rows] == 0).sum()), "marks": None if out else marks[rows].tobytes()} | {c: pressed(x, COUNTS[c]) if COUNTS[c] else codes.pressed(x, c == "before") for c, x in zip(COUNTS, arrays)})
         yield pa.RecordBatch.from_pylist(out, BLOCKS)
 
 
@@ -104,10 +179,10 @@ class Pairs:
     ``second``, ``places`` and ``times`` say which pairs stand in which texts,
     one block of ``rows`` after another."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, codes: Codes):
         release_memory()  # of the part before
         self.rows = table.to_pylist()
-        found = {c: [expanded(r[c], width) for r in self.rows] for c, width in COUNTS.items()}
+        found = {c: [expanded(r[c], width) if width else codes.expanded(r[c], c == "before") for r in self.rows] for c, width in COUNTS.items()}
         self.sizes = [len(x) for x in found["places"]]
         self.second = np.concatenate([x >= r["half"] for x, r in zip(found["places"], self.rows)])
         before, n_pairs, words, n_texts, self.places, self.times = (np.concatenate(found.pop(c)) for c in COUNTS)
@@ -123,13 +198,13 @@ def levels(counts: np.ndarray) -> list[int]:
     return [int((counts == i).sum()) for i in range(1, 5)]
 
 
-def part_facts(homes: dict[str, int]) -> Callable[[pa.Table], pa.Table]:
+def part_facts(homes: dict[str, int], codes: Codes) -> Callable[[pa.Table], pa.Table]:
     """For each half of the texts and each word of a part: how often it stands
     before another, before how many once, twice and more often, and after how
     many different words. The part's ``levels`` go to one home."""
 
     def run(table: pa.Table) -> pa.Table:
-        found = Pairs(table)
+        found = Pairs(table, codes)
         lang, part, size = found.rows[0]["lang"], found.rows[0]["part"], len(found.known)
         numbers = [np.bincount(at, x, size) for c in found.counts for at, x in ((found.left, c), (found.left, c == 1), (found.left, c == 2), (found.left, c > 2), (found.right, c > 0))]
         cuts = np.searchsorted(found.known * homes[lang] >> 40, np.arange(homes[lang] + 1))
@@ -138,7 +213,7 @@ def part_facts(homes: dict[str, int]) -> Callable[[pa.Table], pa.Table]:
         for home, (i, j) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
             mine = home == part % homes[lang]
             if i < j or mine:
-                out.append({"lang": lang, "home": home, "part": part, "words": pressed(found.known[i:j], 5), "numbers": pressed(np.concatenate([x[i:j] for x in numbers]), 5), "totals": totals if mine else [0] * 8})
+                out.append({"lang": lang, "home": home, "part": part, "words": pressed_steps(found.known[i:j]), "numbers": pressed(np.concatenate([x[i:j] for x in numbers]), 5), "totals": totals if mine else [0] * 8})
         return pa.Table.from_pylist(out, FACTS)
 
     return run
@@ -151,15 +226,17 @@ def whole_facts(parts: dict[str, int]) -> Callable[[pa.Table], pa.Table]:
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        words = [expanded(r["words"], 5) for r in rows]
+        words = [expanded_steps(r["words"]) for r in rows]
         known, at = np.unique(np.concatenate(words), return_inverse=True)
         numbers = np.concatenate([expanded(r["numbers"], 5).reshape(10, -1) for r in rows], axis=1)
         sums = np.stack([np.bincount(at, x, len(known)) for x in numbers]).astype(np.int64)
         totals = np.sum([r["totals"] for r in rows], axis=0).tolist()
         for after in (sums[4], sums[9]):
             totals += [int((after > 0).sum()), int(after.sum()), *levels(after)]
+        # A part needs a word's numbers as a first or second one only where it has it as such.
+        needed = np.repeat([numbers[0] + numbers[5] > 0, numbers[4] + numbers[9] > 0] * 2, [4, 1] * 2, axis=0)
         ends = np.cumsum([len(x) for x in words]).tolist()
-        asked = {r["part"]: pressed(sums[:, at[end - len(x) : end]].ravel(), 5) for r, x, end in zip(rows, words, ends)}
+        asked = {r["part"]: pressed((sums[:, at[i:j]] * needed[:, i:j]).ravel(), 5) for r, i, j in zip(rows, [0, *ends], ends)}
         return pa.Table.from_pylist([{"lang": rows[0]["lang"], "home": rows[0]["home"], "part": k, "numbers": asked.get(k, b""), "totals": totals} for k in range(parts[rows[0]["lang"]])], FACTS)
 
     return run
@@ -191,21 +268,25 @@ def pair_logs(found: Pairs, half: int, numbers: np.ndarray, pairs: list[int], to
     return np.log(np.where(seen > 0, (count - less[np.minimum(count, 3)] + spare[found.left] * alone) / np.maximum(seen, 1), alone))
 
 
-def part_scores(blocks: pa.Table, facts: pa.Table) -> pa.Table:
+def part_scores(codes: Codes) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """For each block, the log probabilities that one part's pairs add to its texts."""
-    if not len(blocks):
-        return SCORES.empty_table()
-    found, answers = Pairs(blocks), sorted(facts.to_pylist(), key=lambda r: r["home"])
-    numbers = np.concatenate([expanded(r["numbers"], 5).reshape(10, -1) for r in answers], axis=1)
-    totals = np.sum([r["totals"] for r in answers], axis=0).tolist()
-    first, second = (pair_logs(found, i, numbers[5 * i : 5 * i + 5], totals[4 * i : 4 * i + 4], totals[8 + 6 * i : 14 + 6 * i]) for i in (0, 1))
-    logs = np.where(found.second, first[found.pair], second[found.pair]) * found.times
-    out, start = [], 0
-    for r, size in zip(found.rows, found.sizes):
-        sums = np.bincount(found.places[start : start + size], logs[start : start + size], r["n"])
-        out.append({"block": r["block"], "part": r["part"], "marks": r["marks"], "sums": sums.astype(np.float32).tobytes()})
-        start += size
-    return pa.Table.from_pylist(out, SCORES)
+
+    def run(blocks: pa.Table, facts: pa.Table) -> pa.Table:
+        if not len(blocks):
+            return SCORES.empty_table()
+        found, answers = Pairs(blocks, codes), sorted(facts.to_pylist(), key=lambda r: r["home"])
+        numbers = np.concatenate([expanded(r["numbers"], 5).reshape(10, -1) for r in answers], axis=1)
+        totals = np.sum([r["totals"] for r in answers], axis=0).tolist()
+        first, second = (pair_logs(found, i, numbers[5 * i : 5 * i + 5], totals[4 * i : 4 * i + 4], totals[8 + 6 * i : 14 + 6 * i]) for i in (0, 1))
+        logs = np.where(found.second, first[found.pair], second[found.pair]) * found.times
+        out, start = [], 0
+        for r, size in zip(found.rows, found.sizes):
+            sums = np.bincount(found.places[start : start + size], logs[start : start + size], r["n"])
+            out.append({"block": r["block"], "part": r["part"], "marks": r["marks"], "sums": sums.astype(np.float32).tobytes()})
+            start += size
+        return pa.Table.from_pylist(out, SCORES)
+
+    return run
 
 
 def block_scores(table: pa.Table) -> pa.Table:
@@ -229,10 +310,11 @@ def log_probabilities(rows: DataFrame) -> DataFrame:
     sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).collect()  # at most 677
     parts = {r["lang"]: 1 + (r["n"] or 0) // PART for r in sizes}
     homes = {lang: 1 + n // 8 for lang, n in parts.items()}
-    blocks = rows.mapInArrow(word_counts(parts), from_arrow_schema(BLOCKS))
+    codes = frequent_words(rows, sum(r["n"] or 0 for r in sizes))
+    blocks = rows.mapInArrow(word_counts(parts, codes), from_arrow_schema(BLOCKS))
     dealt = blocks.groupBy("lang", "part")
-    facts = dealt.applyInArrow(part_facts(homes), from_arrow_schema(FACTS)).groupBy("lang", "home").applyInArrow(whole_facts(parts), from_arrow_schema(FACTS))
-    scores = dealt.cogroup(facts.groupBy("lang", "part")).applyInArrow(part_scores, from_arrow_schema(SCORES))
+    facts = dealt.applyInArrow(part_facts(homes, codes), from_arrow_schema(FACTS)).groupBy("lang", "home").applyInArrow(whole_facts(parts), from_arrow_schema(FACTS))
+    scores = dealt.cogroup(facts.groupBy("lang", "part")).applyInArrow(part_scores(codes), from_arrow_schema(SCORES))
     found = scores.groupBy("block").applyInArrow(block_scores, "mark long, log_probability double")
     return found.groupBy("mark").agg(F.max("log_probability").alias("log_probability"))
 

@@ -2,11 +2,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm import perplexity
 from marketlens.llm.perplexity import judge
+from marketlens.llm.words import Words
 
 
 def test_rejects_words_with_marks_stuck_to_them(spark):
@@ -78,3 +81,22 @@ def test_perplexity_is_that_of_the_smoothed_model(spark, monkeypatch, part):
     for i, text, lang in rows:
         model, own = models[lang, not half[i]], text.split()
         assert found[i] == pytest.approx(-sum(math.log(model(v, w)) for v, w in zip(["", *own], own)) / len(own), rel=1e-5)
+
+
+def test_word_pairs_travel_in_few_bytes():
+    """Texts of made-up words, half of them the same few ones. Hashes alone would
+    take ten bytes a pair."""
+    rng = np.random.default_rng(2)
+    names = np.array([f"w{i}" for i in range(20_000)])
+    texts = [" ".join(names[(len(names) * rng.random(300) ** 4).astype(int)]) for _ in range(400)]
+    keys, times = np.unique(perplexity.word_keys(Words(pa.array(texts, pa.large_string()))), return_counts=True)
+    order = np.argsort(-times, kind="stable")[:5000]
+    codes = perplexity.Codes(keys[order], times[order] / times.sum())
+    marks = pa.array(range(400), pa.int64())
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(["en"] * 400), marks, marks], ["text", "lang", "mark", "text_mark"])
+    blocks = pa.Table.from_batches(perplexity.block_counts(batch, {"en": 4}, codes))
+    assert sum(len(r[c]) for r in blocks.to_pylist() for c in perplexity.COUNTS) < 5 * 400 * 300
+    words = np.concatenate([keys, keys[::-1], [0]])
+    for ordered in (False, True):
+        assert (codes.expanded(codes.pressed(words, ordered), ordered) == words).all()
+    assert sum(perplexity.Pairs(blocks, codes).counts).sum() == 400 * 300
