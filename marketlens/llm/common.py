@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.words import powers
+
 #: Words are runs of anything but these blanks.
 BLANKS = "\x20\x09-\x0d"
 
@@ -84,8 +86,10 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: i
 
 
 def release_memory() -> None:
-    """Give freed memory back to the system: the worker goes on to other tasks,
-    and what it keeps counts against its executor. Only glibc needs the second call."""
+    """Give memory back to the system: the worker goes on to other tasks, and what
+    it keeps counts against its executor. The table behind word hashes (up to 64 MB)
+    is made anew when needed. Only glibc needs the last call."""
+    powers.cache_clear()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
