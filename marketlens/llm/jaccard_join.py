@@ -102,19 +102,22 @@ def hashed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Re
         yield batch, hashes, first, set_names(hashes, first)
 
 
-def overlaps(percent: int):
-    """Keeps the pairs whose sets are similar enough, counted exactly."""
+def compared(percent: int):
+    """For each pair of sets ``x`` and ``y``: the members that only one of them
+    has, and how far these are ``over`` what similar sets differ by (see
+    ``close_pairs``); up to ``near``, the sets are similar, counted exactly."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
+            single, over, near = [np.empty(0, np.int64)], [], []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                good.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+                x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (x, y))
+                single.append(np.setxor1d(x, y, assume_unique=True))
+                over.append((100 + percent) * len(single[-1]) - (100 - percent) * len(y))
+                near.append((100 - percent) * len(x))
+            ends = np.cumsum([len(v) for v in single])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(single)))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(over, pa.int64()), pa.array(near, pa.int64()), lists], ["a", "b", "over", "near", "single"])
 
     return run
 
@@ -152,27 +155,26 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     same = Window.partitionBy("key")
     signed = rows.mapInArrow(sign, "key long, name long, spare int")
     shared = signed.select("*", F.min("name").over(same).alias("low"), F.max("name").over(same).alias("high")).where("low < high")
-    shared = stored(shared.groupBy("key", "name").agg(F.min("spare").alias("spare"), F.min("low").alias("low")), "shared")
+    shared = stored(shared.groupBy("key", "name").agg(F.min("spare").alias("spare")), "shared")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def differences(pairs: DataFrame) -> DataFrame:
         """One document stands for each set; only those in pairs are read again."""
         pairs = stored(pairs, "pairs")
         needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "name")
         chosen = named.where("n_shingles > 0").join(needed, "name", "left_semi").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
         chosen = stored(chosen.select("doc_id"), "chosen")
-        sets = stored(rows.join(chosen, "doc_id", "left_semi").mapInArrow(members, "name long, members binary"), "members")
+        sets = stored(rows.join(chosen, "doc_id", "left_semi").mapInArrow(members, "name long, members binary").dropDuplicates(["name"]), "members")
         x = sets.select(F.col("name").alias("a"), F.col("members").alias("x"))
         y = sets.select(F.col("name").alias("b"), F.col("members").alias("y"))
-        fits = F.expr(f"least(length(x), length(y)) * 100 >= greatest(length(x), length(y)) * {percent}")
-        return pairs.join(x, "a").join(y, "b").where(fits).select("a", "b", "x", "y").mapInArrow(overlaps(percent), "a long, b long")
+        found = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
+        return stored(found.mapInArrow(compared(percent), "a long, b long, over long, near long, single array<long>"), "differences")
 
-    # Large groups of near copies come together first, so that only sets of
-    # different groups are left to compare.
-    links = stored(verified(first_partners(shared)), "similar")
+    # Sets are compared with the leaders of their keys first, so that only those
+    # of different groups that share differences from a leader are left to compare.
+    led = differences(leaders(shared))
+    links = led.where("over <= near").select("a", "b")
     roots = stored(components(links), "roots")
-    left = shared.drop("low").join(roots.withColumnRenamed("id", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
-    left = left.select("*", F.min("root").over(same).alias("low"), F.max("root").over(same).alias("high")).where("low < high").drop("low", "high")
-    more = stored(verified(candidates(stored(left, "left"))), "similar")
+    more = differences(close_pairs(led, roots, percent)).where("over <= near").select("a", "b")
     roots = stored(components(links.unionByName(more)), "roots")
     group = named.where("n_shingles > 0").join(roots.withColumnRenamed("id", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
     least = group.groupBy("root").agg(F.min(F.struct("doc_id", "mark")).alias("first"))
@@ -181,24 +183,46 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     return full.unionByName(named.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "mark", F.lit(True).alias("leads")))
 
 
-def first_partners(shared: DataFrame) -> DataFrame:
-    """For each set, the one that leads most of its keys, if it leads as many as
-    similar sets share. Pairs that this leaves out are compared later."""
-    met = shared.where("name <> low").groupBy(F.col("name").alias("a"), F.col("low").alias("b")).agg(F.count("*").alias("n"), F.min("spare").alias("spare")).where("n > spare")
-    return met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-
-
-def candidates(left: DataFrame) -> DataFrame:
-    """All pairs of different groups that share a key which both keep.
+def leaders(shared: DataFrame) -> DataFrame:
+    """Each set (``b``) with the leader (``a``) of every key that it keeps: the
+    set that meets most others.
 
     Similar sets share more keys than either may leave out. Both leave out
     their most common ones, in one order for all, so the rarest shared key is
-    kept by both."""
-    counted = left.withColumn("n", F.count("*").over(Window.partitionBy("key")))
+    kept by both, and they have its leader in common."""
+    counted = shared.withColumn("n", F.count("*").over(Window.partitionBy("key")))
     rank = F.row_number().over(Window.partitionBy("name", "spare").orderBy(F.desc("n"), F.desc("key")))
-    kept = stored(counted.withColumn("rank", rank).where("rank > spare").select("key", "name", "root"), "keys")
-    other = kept.select("key", F.col("name").alias("b"), F.col("root").alias("other"))
-    return kept.withColumnRenamed("name", "a").join(other, "key").where("root < other").select("a", "b").distinct()
+    kept = counted.withColumn("rank", rank).where("rank > spare").withColumn("met", F.sum("n").over(Window.partitionBy("name")))
+    first = F.max(F.struct("met", "name")).over(Window.partitionBy("key"))
+    return kept.select(first["name"].alias("a"), F.col("name").alias("b")).where("a <> b").distinct()
+
+
+def close_pairs(led: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets with a common leader that may be similar and are not yet
+    in one group.
+
+    Sets x and y that differ from their leader in X and Y differ from each other
+    in ``|X| + |Y| - 2 |X & Y|`` members. They are similar when ``100 + percent``
+    times that is at most ``100 - percent`` times ``|x| + |y|``, so when
+    ``2 (100 + percent) |X & Y|`` reaches the sum of both ``over``. Without common
+    differences both are as close to the leader, hence in its group. Otherwise
+    they meet at the rarest one, where enough others must be left to both."""
+    double = 2 * (100 + percent)
+    group, member = Window.partitionBy("a"), Window.partitionBy("a", "member")
+    rows = led.join(roots.select(F.col("id").alias("b"), "root"), "b", "left").withColumn("root", F.coalesce("root", "b"))
+
+    def mixed_roots(rows: DataFrame, window) -> DataFrame:
+        return rows.select("*", F.min("root").over(window).alias("low"), F.max("root").over(window).alias("high")).where("low < high").drop("low", "high")
+
+    rows = mixed_roots(rows, group).select("a", "b", "root", "over", "near", F.explode("single").alias("member"))
+    rows = mixed_roots(rows.withColumn("n", F.count("*").over(member)), member)
+    rest = F.row_number().over(Window.partitionBy("a", "b").orderBy(F.desc("n"), "member"))
+    rows = stored(rows.withColumn("rest", rest).drop("n"), "single")
+    # One of the two is not similar to the leader; the other is at least as close.
+    far = rows.where(f"over > near and {double} * rest >= over - near").select("a", "member", *(F.col(c).alias(f"far_{c}") for c in ("b", "root", "over", "rest")))
+    other = rows.where(f"{double} * rest >= over + greatest(over, near + 1)").drop("near")
+    fits = F.expr(f"root <> far_root and struct(over, b) < struct(far_over, far_b) and {double} * least(rest, far_rest) >= over + far_over")
+    return far.join(other, ["a", "member"]).where(fits).select(F.col("far_b").alias("a"), "b").distinct()
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+from marketlens.llm import jaccard_join
+from marketlens.llm.common import stored
 from marketlens.llm.jaccard_join import similar_groups
 
 
@@ -47,3 +49,30 @@ def test_groups_match_comparing_all_pairs(spark):
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string, name string")).count() == 0
+
+
+def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Copies with up to five changed words: most are similar to the first text or
+    to few others, though all share much with each other."""
+    rng = random.Random(7)
+    base = [f"word{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 700):
+        copy = list(base) if i % 9 else rows[rng.randrange(i)][1].split()
+        for _ in range(rng.randrange(1, 6) if i % 9 else 1):
+            copy[rng.randrange(150)] = f"new{rng.randrange(1000)}"
+        rows.append((i, " ".join(copy)))
+    pairs = []
+
+    def counting(df, name):
+        found = stored(df, name)
+        if name == "pairs":
+            pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "stored", counting)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, 4, 85).collect()}
+    assert found == brute_force(rows, 4, 85)
+    assert len({group for _, group in found.values()}) > 100
+    assert sum(pairs) < 10 * len(rows)
