@@ -10,10 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import identified, read_table
+from marketlens.llm.common import identified, read_table, text_slices
 
 #: Leading bytes that choose the partition; inside it the splitting goes on.
 LEAD = 256
+#: Bytes of text that a task splits into groups at once, beside the texts of one run.
+SLICE = 8_000_000
 
 
 def radix_groups(bodies: list[str], rows: list[int], at: int = 0, width: int = 16) -> Iterator[list[int]]:
@@ -48,10 +50,10 @@ def best_rows(ids: list[int], chars: list[int], sizes: list[int], bodies: list[s
 
 
 def local_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups inside each batch: the best row keeps the text and the size, so
-    however many copies a text has, one text a batch travels. Lengths lead the
-    bytes, as they differ more than first lines do."""
-    for batch in batches:
+    """Groups inside each slice of a batch: the best row keeps the text and the
+    size, so however many copies a text has, one text a slice travels. Lengths lead
+    the bytes, as they differ more than first lines do."""
+    for batch in text_slices(batches, "body", SLICE):
         ids, marks, chars, bodies = (batch.column(c).to_pylist() for c in ("doc_id", "mark", "chars", "body"))
         best, total = best_rows(ids, chars, [1] * len(ids), bodies)
         tops = [b == i for i, b in enumerate(best)]
@@ -85,7 +87,7 @@ def joined_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Groups over all batches, from rows sorted by their leading bytes: each
     run of equal leads is split further, and no run is cut."""
     waiting: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in text_slices(batches, "body", SLICE):
         leads = batch.column("lead")
         last = pc.index(pc.equal(leads, leads[len(leads) - 1]), True).as_py()
         if waiting and (last or leads[0] != waiting[-1].column("lead")[0]):
@@ -116,9 +118,9 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     the text. No digest decides equality. Ids may repeat; an empty table gives no
     rows.
 
-    Texts are first split inside each batch, so one text per batch and group
-    is shuffled, by its leading bytes; the copies that it stands for travel as
-    ids and meet its answer in a second shuffle, at most a batch of them per key.
+    Texts are first split inside slices of a few megabytes, so one text per slice
+    and group is shuffled, by its leading bytes; the copies that it stands for travel
+    as ids and meet its answer in a second shuffle, at most a slice of them per key.
     """
     text = F.coalesce("text", F.lit(""))
     rows = identified(docs).select("doc_id", F.xxhash64("text").alias("mark"), F.length(text).cast("long").alias("chars"), F.translate(text, " \t\n\x0b\x0c\r", "").alias("body"))

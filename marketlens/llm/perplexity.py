@@ -180,7 +180,6 @@ class Pairs:
     one block of ``rows`` after another."""
 
     def __init__(self, table: pa.Table, codes: Codes):
-        release_memory()  # of the part before
         self.rows = table.to_pylist()
         found = {c: [expanded(r[c], width) if width else codes.expanded(r[c], c == "before") for r in self.rows] for c, width in COUNTS.items()}
         self.sizes = [len(x) for x in found["places"]]
@@ -214,6 +213,8 @@ def part_facts(homes: dict[str, int], codes: Codes) -> Callable[[pa.Table], pa.T
             mine = home == part % homes[lang]
             if i < j or mine:
                 out.append({"lang": lang, "home": home, "part": part, "words": pressed_steps(found.known[i:j]), "numbers": pressed(np.concatenate([x[i:j] for x in numbers]), 5), "totals": totals if mine else [0] * 8})
+        del found, numbers
+        release_memory()  # also for what runs while this worker waits
         return pa.Table.from_pylist(out, FACTS)
 
     return run
@@ -284,6 +285,8 @@ def part_scores(codes: Codes) -> Callable[[pa.Table, pa.Table], pa.Table]:
             sums = np.bincount(found.places[start : start + size], logs[start : start + size], r["n"])
             out.append({"block": r["block"], "part": r["part"], "marks": r["marks"], "sums": sums.astype(np.float32).tobytes()})
             start += size
+        del found, numbers, first, second, logs, sums
+        release_memory()
         return pa.Table.from_pylist(out, SCORES)
 
     return run
