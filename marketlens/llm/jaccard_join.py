@@ -184,17 +184,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
 
 def leaders(shared: DataFrame) -> DataFrame:
-    """Each set (``b``) with the leader (``a``) of every key that it keeps: the
-    set that meets most others.
+    """Each set (``b``) with the leader (``a``) of every key that it keeps.
 
     Similar sets share more keys than either may leave out. Both leave out
     their most common ones, in one order for all, so the rarest shared key is
-    kept by both, and they have its leader in common."""
+    kept by both, and they have its leader in common. That holds whichever set
+    leads a key. Here the set that meets most others in the key hands over to
+    the one that meets most among its own leaders: the keys of a large group of
+    near copies then have few leaders, and a set is not compared once a key."""
     counted = shared.withColumn("n", F.count("*").over(Window.partitionBy("key")))
     rank = F.row_number().over(Window.partitionBy("name", "spare").orderBy(F.desc("n"), F.desc("key")))
     kept = counted.withColumn("rank", rank).where("rank > spare").withColumn("met", F.sum("n").over(Window.partitionBy("name")))
     first = F.max(F.struct("met", "name")).over(Window.partitionBy("key"))
-    return kept.select(first["name"].alias("a"), F.col("name").alias("b")).where("a <> b").distinct()
+    led = stored(kept.select(first.alias("first"), F.col("name").alias("b")).distinct(), "leaders")
+    above = led.groupBy(F.col("b").alias("name")).agg(F.max("first")["name"].alias("a"))
+    return led.select("first.name", "b").join(above, "name").select("a", "b").where("a <> b").distinct()
 
 
 def close_pairs(led: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -208,14 +212,13 @@ def close_pairs(led: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     differences both are as close to the leader, hence in its group. Otherwise
     they meet at the rarest one, where enough others must be left to both."""
     double = 2 * (100 + percent)
-    group, member = Window.partitionBy("a"), Window.partitionBy("a", "member")
+    member = Window.partitionBy("a", "member")
     rows = led.join(roots.select(F.col("id").alias("b"), "root"), "b", "left").withColumn("root", F.coalesce("root", "b"))
-
-    def mixed_roots(rows: DataFrame, window) -> DataFrame:
-        return rows.select("*", F.min("root").over(window).alias("low"), F.max("root").over(window).alias("high")).where("low < high").drop("low", "high")
-
-    rows = mixed_roots(rows, group).select("a", "b", "root", "over", "near", F.explode("single").alias("member"))
-    rows = mixed_roots(rows.withColumn("n", F.count("*").over(member)), member)
+    # A leader may have very many sets, so they are not brought together in one task.
+    apart = rows.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rows = rows.join(apart, "a", "left_semi").select("a", "b", "root", "over", "near", F.explode("single").alias("member"))
+    rows = rows.select("*", F.count("*").over(member).alias("n"), F.min("root").over(member).alias("low"), F.max("root").over(member).alias("high"))
+    rows = rows.where("low < high").drop("low", "high")
     rest = F.row_number().over(Window.partitionBy("a", "b").orderBy(F.desc("n"), "member"))
     rows = stored(rows.withColumn("rest", rest).drop("n"), "single")
     # One of the two is not similar to the leader; the other is at least as close.

@@ -76,3 +76,31 @@ def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypa
     assert found == brute_force(rows, 4, 85)
     assert len({group for _, group in found.values()}) > 100
     assert sum(pairs) < 10 * len(rows)
+
+
+def test_near_copies_are_compared_with_few_leaders(spark, monkeypatch):
+    """Copies with up to eight changed words, some changes common to many copies:
+    each shared change has a key of its own, but needs no leader of its own."""
+    rng = random.Random(3)
+    base = [f"word{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 600):
+        copy = list(base)
+        for _ in range(rng.randrange(1, 9)):
+            at = rng.randrange(150)
+            copy[at] = f"new{at}x{rng.randrange(3)}"
+        rows.append((i, " ".join(copy)))
+    compared = []
+
+    def counting(df, name):
+        found = stored(df, name)
+        if name == "differences":
+            compared.append(found.selectExpr("count(*)", "coalesce(sum(size(single)), 0)").first())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "stored", counting)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, 5, 80).collect()}
+    assert found == brute_force(rows, 5, 80)
+    pairs, members = compared[0]
+    assert pairs < 2 * len(rows) and members < 100 * len(rows)
